@@ -11,7 +11,7 @@ only gives no token at all.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that separate words once the line is lower-cased.
@@ -23,6 +23,25 @@ def lower_full(text: Column) -> Column:
     return F.lower(text)
 
 
+def with_tokens(df: DataFrame, line: str, out: str, separators: str = SEPARATOR_RUN) -> DataFrame:
+    """Add ``out``, the token array of column ``line``.
+
+    The lower-cased line and its body without trailing separators are
+    projected as columns first, so each is computed once per row.
+    """
+    low, body = f"_{out}_low", f"_{out}_body"
+    staged = df.withColumn(low, lower_full(F.col(line))).withColumn(
+        body, F.regexp_replace(F.col(low), separators + r"\z", "")
+    )
+    tokens = (
+        F.when(F.col(low).isNull(), F.lit(None).cast("array<string>"))
+        .when(F.col(low) == "", F.array(F.lit("")))
+        .when(F.col(body) == "", F.array().cast("array<string>"))
+        .otherwise(F.split(F.col(body), separators))
+    )
+    return staged.withColumn(out, tokens).drop(low, body)
+
+
 def tokenize(line: Column, separators: str = SEPARATOR_RUN) -> Column:
     """array<string> of the line's lower-cased words, in order; null for null."""
     low = lower_full(line)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.operators.running import Running, order_chunks, running_aggregates
+from keyflow.operators.store import stored
 
 # Largest table, in bytes of its column data, shared whole with every worker.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -40,16 +41,13 @@ def data_bytes(df: DataFrame) -> Column:
 def shareable(table: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """Materialise ``table`` and decide whether it is small enough to broadcast.
 
-    The table is checkpointed to the session's checkpoint folder, which cuts
-    its lineage and makes the size check a cheap scan; returns the
-    checkpointed table and whether its data is under ``max_bytes``.
+    The table is written to the session's checkpoint folder, which cuts its
+    lineage and makes the size check a cheap scan; returns the stored table
+    and whether its data is under ``max_bytes``.
     """
-    from keyflow.session import checkpoint_root
-
-    checkpoint_root(table.sparkSession)
-    stored = table.checkpoint(eager=True)
-    size = stored.agg(data_bytes(stored).alias("b")).first()["b"] or 0
-    return stored, size <= max_bytes
+    table = stored(table, "lookup_table")
+    size = table.agg(data_bytes(table).alias("b")).first()["b"] or 0
+    return table, size <= max_bytes
 
 
 def lookup_join(
@@ -60,8 +58,8 @@ def lookup_join(
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join events to a table on ``key`` (inner or left), broadcasting a small table."""
-    stored, small = shareable(table, max_broadcast_bytes)
-    side = F.broadcast(stored) if small else stored
+    kept, small = shareable(table, max_broadcast_bytes)
+    side = F.broadcast(kept) if small else kept
     return events.join(side, on=key, how=how)
 
 
@@ -87,7 +85,7 @@ def point_in_time(
         key,
         *order,
         F.lit(1).alias("_side"),
-        F.struct(*[F.col(c) for c in event_cols]).alias("_event"),
+        (F.struct(*[F.col(c) for c in event_cols]) if event_cols else F.lit(True)).alias("_event"),
         F.lit(None).cast(version_type).alias("_version"),
     )
     ch = changes.select(

@@ -25,7 +25,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.session import checkpoint_root, default_chunks
+from keyflow.operators.store import stored
+from keyflow.operators.store import stored
+from keyflow.session import default_chunks
 
 CHUNK = "_chunk"
 
@@ -52,12 +54,17 @@ def order_chunks(
     every row of chunk ``c + 1``. When ``dedupe`` names the columns that
     identify a row and contains all ``order`` columns, copies are removed in
     the same shuffle.
+
+    The tagged rows are written as a table in the session's checkpoint
+    folder: the running scan reads them twice (for chunk totals and for the
+    final window), and both reads must see the same chunk boundaries
+    without re-running the scan and the range shuffle.
     """
     n = num_chunks or default_chunks(df.sparkSession)
     out = df.repartitionByRange(n, *[F.col(c) for c in order])
     if dedupe:
         out = out.dropDuplicates(dedupe)
-    return out.withColumn(CHUNK, F.spark_partition_id())
+    return stored(out.withColumn(CHUNK, F.spark_partition_id()), "order_chunks")
 
 
 def _chunk_total(spec: Running, order: list[str]) -> Column:

@@ -34,6 +34,20 @@ class TableStore:
         return spark.read.parquet(self.path(name, version))
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a table under the session's checkpoint folder and read it back.
+
+    Cuts the lineage: later reads see exactly the rows written, however
+    often they are read, and a lost executor costs a re-read instead of a
+    re-computation.
+    """
+    from keyflow.session import work_dir
+
+    target = f"{work_dir(df.sparkSession, job)}/data"
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
 BATCH = "batch_id"
 
 

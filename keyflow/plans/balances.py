@@ -57,9 +57,20 @@ def decode(records: DataFrame) -> DataFrame:
     return out.withColumn("reason", reason)
 
 
+def decoded_records(tx: DataFrame) -> DataFrame:
+    """One decoded row per distinct record.
+
+    Decoding comes before copy removal on purpose: the payload is parsed
+    once per row in a single projection, the shuffle carries typed fields
+    instead of JSON text, and filters on the decoded fields stay above the
+    shuffle rather than being pushed into (and re-parsing inside) the scan.
+    """
+    return distinct_records(decode(tx))
+
+
 def valid_transactions(tx: DataFrame) -> DataFrame:
     """Distinct records that the balance job applies, decoded."""
-    return decode(distinct_records(tx)).filter(F.col("reason").isNull())
+    return decoded_records(tx).filter(F.col("reason").isNull())
 
 
 def epoch_floor(ms: Column) -> Column:
@@ -188,7 +199,7 @@ def top_balances(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFram
 
 def transaction_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw transaction records decoded into typed columns (null keys included)."""
-    d = decode(distinct_records(transactions(spark, tables_dir)))
+    d = decoded_records(transactions(spark, tables_dir))
     ok = F.col("_object") & F.col("amount").isNotNull() & F.col("time_ms").isNotNull()
     return d.filter(ok).select(
         *POSITION,
@@ -201,7 +212,7 @@ def transaction_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejects_of(tx: DataFrame) -> DataFrame:
-    d = decode(distinct_records(tx))
+    d = decoded_records(tx)
     return d.filter(F.col("reason").isNotNull()).select(*POSITION, "customer_key", "payload", "reason")
 
 
@@ -224,7 +235,7 @@ def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_name_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose payload name differs from the record key."""
-    d = decode(distinct_records(transactions(spark, tables_dir)))
+    d = decoded_records(transactions(spark, tables_dir))
     considered = d.filter(F.col("customer_key").isNotNull() & F.col("_object"))
     return considered.filter(
         F.col("name").isNull() | (F.col("name") != F.col("customer_key"))
