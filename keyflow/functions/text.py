@@ -42,6 +42,22 @@ def with_tokens(df: DataFrame, line: str, out: str, separators: str = SEPARATOR_
     return staged.withColumn(out, tokens).drop(low, body)
 
 
+def explode_tokens(df: DataFrame, line: str, keep: list[str], position: str | None = None) -> DataFrame:
+    """One row per token of column ``line`` (``word``; ``position`` if named).
+
+    The outer explode plus a null filter is deliberate: a plain explode makes
+    the optimizer infer a "non-empty array" filter and push it into the scan,
+    tokenizing every line again. Tokens are never null, so the result is the
+    same.
+    """
+    tokens = with_tokens(df, line, "_tokens")
+    if position:
+        out = tokens.select(*keep, F.posexplode_outer("_tokens").alias(position, "word"))
+    else:
+        out = tokens.select(*keep, F.explode_outer("_tokens").alias("word"))
+    return out.filter(F.col("word").isNotNull())
+
+
 def tokenize(line: Column, separators: str = SEPARATOR_RUN) -> Column:
     """array<string> of the line's lower-cased words, in order; null for null."""
     low = lower_full(line)

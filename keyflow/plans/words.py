@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.codec import decode_long, encode_long
-from keyflow.functions.text import with_tokens
+from keyflow.functions.text import explode_tokens
 from keyflow.operators.running import Running, order_chunks, running_aggregates
 from keyflow.operators.store import TableStore
 from keyflow.session import work_dir
@@ -37,8 +37,7 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_words(records: DataFrame, line: str = "line") -> DataFrame:
     """(word, count) over records that are already one row per record."""
-    tokens = with_tokens(records.filter(F.col(line).isNotNull()), line, "_tokens")
-    words = tokens.select(F.explode("_tokens").alias("word"))
+    words = explode_tokens(records.filter(F.col(line).isNotNull()), line, [])
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -83,18 +82,14 @@ def word_count_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per producer source key (null keys form one group)."""
     recs = distinct_records(lines(spark, tables_dir).select(*POSITION, "record_key", "line"))
-    tokens = with_tokens(recs.filter(F.col("line").isNotNull()), "line", "_tokens")
-    words = tokens.select("record_key", F.explode("_tokens").alias("word"))
+    words = explode_tokens(recs.filter(F.col("line").isNotNull()), "line", ["record_key"])
     return words.groupBy("record_key", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def token_rows(records: DataFrame) -> DataFrame:
     """One row per token occurrence, with its 0-based position in the line."""
-    tokens = with_tokens(records.filter(F.col("line").isNotNull()), "line", "_tokens")
-    return tokens.select(
-        *[c for c in records.columns if c != "line"],
-        F.posexplode("_tokens").alias("token_pos", "word"),
-    )
+    keep = [c for c in records.columns if c != "line"]
+    return explode_tokens(records.filter(F.col("line").isNotNull()), "line", keep, "token_pos")
 
 
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +131,7 @@ def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     scan and a merge of fixed-size sketches.
     """
     present = lines(spark, tables_dir).select("line").filter(F.col("line").isNotNull())
-    words = with_tokens(present, "line", "_tokens").select(F.explode("_tokens").alias("word"))
+    words = explode_tokens(present, "line", [])
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 

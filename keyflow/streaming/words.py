@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.functions.text import with_tokens
+from keyflow.functions.text import explode_tokens
 from keyflow.operators.store import read_upserts
 from keyflow.session import work_dir
 from keyflow.sources.topics import POSITION, read_topic_stream, topic_path
@@ -28,8 +28,7 @@ def start_word_count(
     src = read_topic_stream(spark, source, "text_lines", max_files_per_trigger)
     recs = src.select(*POSITION, "record_ts", "record_key", "line").dropDuplicates(POSITION)
     counts = (
-        with_tokens(recs.filter(F.col("line").isNotNull()), "line", "_tokens")
-        .select(F.explode("_tokens").alias("word"))
+        explode_tokens(recs.filter(F.col("line").isNotNull()), "line", [])
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
