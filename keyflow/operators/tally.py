@@ -19,13 +19,18 @@ def tally_current(
     group: str,
     order: list[str],
     count_name: str = "count",
+    groups: list[str] | None = None,
 ) -> DataFrame:
     """Keys per group by each key's last choice; every group ever chosen appears.
 
-    One aggregation finds each key's current group; a second, tiny one finds
-    the groups ever chosen so emptied groups report 0. Both are merged with a
-    union and a sum rather than a join.
+    With the possible ``groups`` known (an allow-list), one per-key
+    aggregation finds both the current group and which groups the key ever
+    chose, and a tiny per-group sum finishes. Otherwise a second, tiny
+    aggregation finds the groups ever chosen; the two are merged with a union
+    and a sum rather than a join.
     """
+    if groups:
+        return _tally_known_groups(choices, key, group, order, count_name, groups)
     current = latest_per_key(choices, key, [group], order)
     live = current.groupBy(group).agg(F.count(F.lit(1)).alias(count_name))
     ever = choices.select(group).distinct().withColumn(count_name, F.lit(0).cast("long"))
@@ -36,6 +41,26 @@ def tally_current(
     )
 
 
+def _tally_known_groups(
+    choices: DataFrame, key: str, group: str, order: list[str], count_name: str, groups: list[str]
+) -> DataFrame:
+    last = F.max(F.struct(*[F.col(o) for o in order], F.col(group))).getField(group)
+    ever = [F.max(F.when(F.col(group) == g, F.lit(1))).alias(f"_ever{i}") for i, g in enumerate(groups)]
+    per_key = choices.filter(F.col(key).isNotNull()).groupBy(key).agg(last.alias("_current"), *ever)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(g).alias("g"),
+                F.col(f"_ever{i}").isNotNull().alias("ever"),
+                (F.col("_current") == F.lit(g)).cast("long").alias("now"),
+            )
+            for i, g in enumerate(groups)
+        ]
+    )
+    flat = per_key.select(F.explode(rows).alias("r")).filter("r.ever")
+    return flat.groupBy(F.col("r.g").alias(group)).agg(F.sum("r.now").cast("long").alias(count_name))
+
+
 def signed_changes(
     choices: DataFrame,
     key: str,

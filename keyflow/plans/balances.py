@@ -64,8 +64,10 @@ def decoded_records(tx: DataFrame) -> DataFrame:
     once per row in a single projection, the shuffle carries typed fields
     instead of JSON text, and filters on the decoded fields stay above the
     shuffle rather than being pushed into (and re-parsing inside) the scan.
+    Copies are removed by position, so decoded fields are not grouping keys
+    and a filter on them cannot be pushed below the de-duplication.
     """
-    return distinct_records(decode(tx))
+    return decode(tx).dropDuplicates(POSITION)
 
 
 def valid_transactions(tx: DataFrame) -> DataFrame:
@@ -95,12 +97,28 @@ def balances_of(tx: DataFrame) -> DataFrame:
 
 
 def run_account_balances(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """The balance job: writes balances keyed by customer, and the rejects."""
+    """The balance job: writes balances keyed by customer, and the rejects.
+
+    Payloads are parsed once: the decoded records (typed fields, with the
+    raw payload kept only for rejected records) are stored, and both outputs
+    are cut from that table.
+    """
     store = TableStore(out_dir)
-    tx = transactions(spark, tables_dir)
+    decoded = decoded_records(transactions(spark, tables_dir)).select(
+        *POSITION,
+        "customer_key",
+        "amount",
+        "time_ms",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
+    )
+    store.write(decoded, "decoded_transactions", 1)
+    kept = store.read(spark, "decoded_transactions", 1)
+    valid = kept.filter(F.col("reason").isNull())
+    rejected = kept.filter(F.col("reason").isNotNull()).select(*POSITION, "customer_key", "payload", "reason")
     return {
-        "balances": store.write(balances_of(tx), "account_balances", 1),
-        "rejects": store.write(rejects_of(tx), "transaction_rejects", 1),
+        "balances": store.write(present(fold(valid)), "account_balances", 1),
+        "rejects": store.write(rejected, "transaction_rejects", 1),
     }
 
 

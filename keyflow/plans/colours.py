@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.codec import encode_long
-from keyflow.functions.votes import is_valid_vote, vote_colour, vote_reject_reason, vote_user
+from keyflow.functions.votes import ALLOWED_COLOURS, is_valid_vote, vote_colour, vote_reject_reason, vote_user
 from keyflow.operators.changelog import RECORD_ORDER, latest_per_key
 from keyflow.operators.running import Running, order_chunks, running_aggregates
 from keyflow.operators.store import TableStore
@@ -49,7 +49,7 @@ def current_colours(choices: DataFrame) -> DataFrame:
 
 def tally(choices: DataFrame) -> DataFrame:
     """(colour, count) with zeros for colours every user left."""
-    return tally_current(choices, "user", "colour", RECORD_ORDER)
+    return tally_current(choices, "user", "colour", RECORD_ORDER, groups=ALLOWED_COLOURS)
 
 
 def vote_rejects(vote_lines: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def event_colour_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per colour by each user's latest click, view or purchase."""
     colour = F.create_map(*[F.lit(x) for kv in EVENT_COLOURS.items() for x in kv])[F.col("event_type")]
     choices = events(spark, tables_dir).select(*EVENT_ORDER, "user_id", colour.alias("colour"))
-    return tally_current(choices.filter(F.col("colour").isNotNull()), "user_id", "colour", EVENT_ORDER)
+    return tally_current(
+        choices.filter(F.col("colour").isNotNull()), "user_id", "colour", EVENT_ORDER, groups=list(EVENT_COLOURS.values())
+    )
 
 
 def cents(x: Column) -> Column:

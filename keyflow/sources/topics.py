@@ -79,8 +79,17 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Keep one row per record: re-delivered copies share partition and offset."""
-    return df.dropDuplicates(POSITION)
+    """Keep one row per record: re-delivered copies share partition and offset.
+
+    Copies are equal in every column, so a plain ``distinct`` over columns
+    that include the position is the same as de-duplicating on the position,
+    and it runs as a hash aggregation (no sort) with map-side partial
+    de-duplication.
+    """
+    missing = [c for c in POSITION if c not in df.columns]
+    if missing:
+        raise ValueError(f"copy removal needs the record position; missing {missing}")
+    return df.distinct()
 
 
 def instant(value: str | datetime) -> Column:
