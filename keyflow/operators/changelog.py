@@ -39,10 +39,21 @@ def latest_per_key(
     return agg.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in carried])
 
 
-def compact(df: DataFrame, key: str, value: str, order: list[str] = RECORD_ORDER) -> DataFrame:
-    """Each key's last record unchanged, deletes included."""
+def compact(
+    df: DataFrame,
+    key: str,
+    value: str,
+    order: list[str] = RECORD_ORDER,
+    purge_deletes: bool = False,
+) -> DataFrame:
+    """Each key's last record unchanged; deletes kept unless ``purge_deletes``.
+
+    Keeping the tombstones lets a later merge know a key was deleted;
+    purging them gives the smallest log once every reader has seen them.
+    """
     others = [c for c in df.columns if c not in (key, *order)]
-    return latest_per_key(df, key, others, order)
+    last = latest_per_key(df, key, others, order)
+    return last.filter(F.col(value).isNotNull()) if purge_deletes else last
 
 
 def snapshot(df: DataFrame, key: str, value: str, order: list[str] = RECORD_ORDER) -> DataFrame:

@@ -31,22 +31,31 @@ CHOICE_STATE = "colour string, record_offset long, topic_partition int"
 
 
 def move_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one user's new choices to the stored choice; yield signed rows."""
-    rows = pd.concat(list(batches), ignore_index=True)
+    """Apply one user's new choices to the stored choice; yield signed rows.
+
+    Only the latest choice and the set of colours seen matter, so the rows
+    are scanned chunk by chunk and never gathered in one frame.
+    """
+    best, seen = None, set()
+    for chunk in batches:
+        seen.update(chunk["colour"].unique())
+        top = chunk.sort_values(["record_offset", "topic_partition"]).iloc[-1]
+        position = (int(top["record_offset"]), int(top["topic_partition"]))
+        if best is None or position > best[0]:
+            best = (position, top["colour"])
     if state.exists:
         colour, offset, partition = state.get
         current = (int(offset), int(partition))
     else:
         colour, current = None, None
-    last = rows.sort_values(["record_offset", "topic_partition"]).iloc[-1]
-    position = (int(last["record_offset"]), int(last["topic_partition"]))
-    out = [(c, 0) for c in rows["colour"].unique()]
+    out = [(c, 0) for c in sorted(seen)]
+    position, latest = best
     if current is None or position > current:
-        if last["colour"] != colour:
+        if latest != colour:
             if colour is not None:
                 out.append((colour, -1))
-            out.append((last["colour"], 1))
-        state.update((last["colour"], position[0], position[1]))
+            out.append((latest, 1))
+        state.update((latest, position[0], position[1]))
     yield pd.DataFrame(out, columns=["colour", "delta"])
 
 

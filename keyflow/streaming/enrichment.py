@@ -19,9 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyflow.functions.enriched import enriched_text
+from keyflow.operators.changelog import snapshot
+from keyflow.operators.joins import lookup_join
 from keyflow.operators.store import BATCH
 from keyflow.session import work_dir
-from keyflow.sources.topics import POSITION, read_topic_stream, topic_path
+from keyflow.sources.topics import TOPIC_SCHEMAS, POSITION, distinct_records, path_exists, read_topic_stream, topic_path
 from keyflow.streaming.common import run_to_end, ship_python_state_code, start_batches, use_disk_state
 
 MERGED = ["user_key", "record_ts", "side", "record_offset", "topic_partition", "text"]
@@ -110,3 +112,61 @@ def enrich_purchases_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     return enriched_output(spark, out, "left")
+
+
+def _write_with_snapshot(spark: SparkSession, profiles_path: str, out_dir: str):
+    """foreachBatch writer joining each batch to the profile table as of that batch.
+
+    The profile table is computed from the changelog when a batch first runs
+    and stored under the batch id; a retried batch reuses the stored version,
+    so both outputs and every retry see the same profiles.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        version = f"{out_dir}/profile_versions/{BATCH}={batch_id}"
+        if not path_exists(spark, f"{version}/_SUCCESS"):
+            changes = distinct_records(spark.read.schema(TOPIC_SCHEMAS["profile_changes"]).parquet(profiles_path))
+            current = snapshot(changes.filter(F.col("user_key").isNotNull()), "user_key", "profile")
+            current.select("user_key", "profile").write.mode("overwrite").parquet(version)
+        table = spark.read.parquet(version)
+        joined = lookup_join(batch, table, "user_key", "left")
+        matched = F.col("profile").isNotNull()
+        enriched = joined.select(
+            *POSITION,
+            "user_key",
+            enriched_text(F.col("purchase"), F.col("profile"), matched).alias("enriched"),
+            matched.alias("matched"),
+        ).persist()
+        enriched.write.mode("overwrite").parquet(f"{out_dir}/left/{BATCH}={batch_id}")
+        enriched.filter("matched").drop("matched").write.mode("overwrite").parquet(f"{out_dir}/inner/{BATCH}={batch_id}")
+        enriched.unpersist()
+
+    return write
+
+
+def start_snapshot_enrichment(
+    spark: SparkSession,
+    purchases_source: str,
+    profiles_path: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+) -> list[StreamingQuery]:
+    """Enrich the purchase stream against the profile table re-read for each batch.
+
+    The lookup-table reading of enrichment: each micro-batch of purchases
+    (copies dropped) is joined to the profile table as it stands when the
+    batch runs, shared with every worker when small. One join feeds both the
+    left and the inner output.
+    """
+    use_disk_state(spark)
+    buys = read_topic_stream(spark, purchases_source, "purchase_events", max_files_per_trigger)
+    buys = buys.filter(F.col("user_key").isNotNull() & F.col("purchase").isNotNull()).dropDuplicates(POSITION)
+    return [
+        start_batches(
+            buys.select(*POSITION, "user_key", "purchase"),
+            _write_with_snapshot(spark, profiles_path, out_dir),
+            f"{out_dir}/_checkpoints/snapshot_enrich",
+            once,
+        )
+    ]

@@ -99,3 +99,18 @@ def test_enrichment_stream_outputs(spark):
     assert spark_rows(left.filter("matched").drop("matched")) == spark_rows(inner)
     # Read in one batch, the point-in-time rule applies exactly.
     assert spark_rows(left.drop("matched")) == spark_rows(enrichment.enrich_purchases_asof_left(spark, tables))
+
+
+def test_snapshot_enrichment_stream_equals_final_lookup(spark):
+    tables = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="keyflow-snap-")
+    run_to_end(
+        *s_enrichment.start_snapshot_enrichment(
+            spark, f"{tables}/purchase_events.parquet", f"{tables}/profile_changes.parquet", out
+        )
+    )
+    left = s_enrichment.enriched_output(spark, out, "left")
+    assert spark_rows(left) == spark_rows(enrichment.enrich_purchases_fanout(spark, tables))
+    assert spark_rows(s_enrichment.enriched_output(spark, out, "inner")) == spark_rows(
+        enrichment.enrich_purchases_inner(spark, tables)
+    )
