@@ -184,3 +184,15 @@ def merge_choices(spark: SparkSession, store: TableStore, new_choices: DataFrame
     store.write(merged_users, "user_colours", version + 1)
     store.write(merged_tally, "colour_tally", version + 1)
     return store.read(spark, "colour_tally", version + 1)
+
+
+def colour_tally_update_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tally topic as it receives updates: colour key, new count as 8 bytes.
+
+    One record per count change (a retraction and an addition for a user who
+    moves); the last record per colour decodes to its final tally.
+    """
+    updates = tally_updates(choices_of(votes(spark, tables_dir)))
+    return updates.select(
+        *POSITION, F.col("colour").alias("key"), encode_long(F.col("count")).alias("value")
+    )

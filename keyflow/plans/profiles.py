@@ -99,3 +99,13 @@ def profile_version_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("record_ts").alias("first_ts"),
         F.max("record_ts").alias("last_ts"),
     )
+
+
+def profile_compaction_purged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compacted changelog with tombstones purged: each live user's last record.
+
+    The smallest log that still rebuilds the current table, for readers that
+    no longer need to learn about deletes.
+    """
+    purged = compact(changes(spark, tables_dir), "user_key", "profile", purge_deletes=True)
+    return purged.select(*CHANGELOG_COLUMNS)

@@ -201,3 +201,16 @@ def count_record_rejects(records: DataFrame) -> DataFrame:
         F.octet_length(F.col("value")) != 8, F.lit("bad_length")
     )
     return records.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
+def word_count_update_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count topic as it receives updates: one keyed 8-byte record per word occurrence.
+
+    Each row is a word occurrence's position, the word as key and its new
+    running count as 8 bytes big-endian; the last record per key decodes to
+    the word's final count.
+    """
+    updates = word_count_updates(spark, tables_dir)
+    return updates.select(
+        *POSITION, "token_pos", F.col("word").alias("key"), encode_long(F.col("count")).alias("value")
+    )

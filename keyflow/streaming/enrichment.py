@@ -170,3 +170,14 @@ def start_snapshot_enrichment(
             once,
         )
     ]
+
+
+def enrich_purchases_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the per-batch lookup enrichment over all purchases; return the left output."""
+    out = work_dir(spark, "enrich_purchases_snapshot_stream")
+    run_to_end(
+        *start_snapshot_enrichment(
+            spark, topic_path(tables_dir, "purchase_events"), topic_path(tables_dir, "profile_changes"), out
+        )
+    )
+    return enriched_output(spark, out, "left")

@@ -52,3 +52,24 @@ def test_count_records_round_trip(spark):
     bad = spark.createDataFrame([("x", None), ("y", bytearray(b"\x00\x00\x00\x07"))], "key string, value binary")
     assert decoded.unionByName(words.decode_count_records(bad)).count() == counts.count()
     assert {r.reason for r in words.count_record_rejects(bad).collect()} == {"null_value", "bad_length"}
+
+
+def test_update_records_end_at_final_counts(spark):
+    from keyflow.functions.codec import decode_long
+    from keyflow.plans import colours
+
+    tables = data_dir("odd")
+    for records, final, key in [
+        (words.word_count_update_records(spark, tables), words.word_counts(words.lines(spark, tables)), "word"),
+        (colours.colour_tally_update_records(spark, tables), colours.colour_tally_as_of(spark, tables, "2100-01-01T00:00:00Z"), "colour"),
+    ]:
+        if key == "word":
+            # Word counts only rise, so the final count is the largest update.
+            last = records.groupBy("key").agg(F.max(decode_long(F.col("value"))).alias("n"))
+        else:
+            pick = F.max(F.struct("record_offset", "topic_partition", "value")).alias("l")
+            last = records.groupBy("key").agg(pick).select("key", decode_long(F.col("l.value")).alias("n"))
+        got = {r.key: r.n for r in last.collect()}
+        want = {r[key]: r["count"] for r in final.collect()}
+        want = {k: v for k, v in want.items() if v or k in got}
+        assert got == want
