@@ -14,6 +14,7 @@ from keyflow.functions.payload import coerce_amount, has_field, parse_payload, p
 from keyflow.functions.text import tokenize, with_tokens
 from keyflow.functions.votes import is_valid_vote, vote_colour, vote_reject_reason, vote_user
 
+# Made-up lines covering the token rules.
 TOKEN_CASES = [
     ("Hi there!", ["hi", "there"]),
     (" lead", ["", "lead"]),
@@ -21,7 +22,7 @@ TOKEN_CASES = [
     ("!!!", []),
     ("don't a_b 4.5", ["don", "t", "a_b", "4", "5"]),
     ("Café olé", ["caf", "ol"]),
-    ("KAFKA kafka Kafka", ["kafka", "kafka", "kafka"]),
+    ("RIVER river River", ["river", "river", "river"]),
     ("İstanbul", ["i", "stanbul"]),
     ("Kelvin\r\n", ["kelvin"]),
     ("tab\tsep,,comma", ["tab", "sep", "comma"]),
@@ -118,6 +119,7 @@ def test_payload_coercion(spark):
 
 
 def test_votes(spark):
+    # Made-up console lines.
     lines = ["steve,red", "STEVE,RED", "steve, red", "steve,yellow", "steve", "zoe,red,extra", ",red",
              "bob,", ",", ",,", "Blue ,Blue ", "ann,Blue", None, ""]
     df = spark.createDataFrame([(x,) for x in lines], "line string")

@@ -7,29 +7,31 @@ from tests.tables import at, write_tables
 
 
 def test_word_count_history(spark):
+    # Made-up text lines.
     rows = [
-        (0, 1, at(1), "src", "testing Kafka Streams"),
-        (0, 2, at(2), "src", "testing Kafka again"),
-        (0, 2, at(2), "src", "testing Kafka again"),  # re-delivered copy
+        (0, 1, at(1), "src", "testing River Streams"),
+        (0, 2, at(2), "src", "testing River again"),
+        (0, 2, at(2), "src", "testing River again"),  # re-delivered copy
         (0, 3, at(3), None, None),
-        (1, 7, at(4), None, "KAFKA kafka Kafka"),
+        (1, 7, at(4), None, "RIVER river River"),
     ]
     folder = write_tables(spark, {"text_lines": rows})
     counts = {r.word: r["count"] for r in words.word_count(spark, folder).collect()}
-    assert counts == {"testing": 2, "kafka": 5, "streams": 1, "again": 1}
+    assert counts == {"testing": 2, "river": 5, "streams": 1, "again": 1}
     updates = sorted(
         (r.record_offset, r.token_pos, r.word, r["count"]) for r in words.word_count_updates(spark, folder).collect()
     )
     assert updates == [
-        (1, 0, "testing", 1), (1, 1, "kafka", 1), (1, 2, "streams", 1),
-        (2, 0, "testing", 2), (2, 1, "kafka", 2), (2, 2, "again", 1),
-        (7, 0, "kafka", 3), (7, 1, "kafka", 4), (7, 2, "kafka", 5),
+        (1, 0, "testing", 1), (1, 1, "river", 1), (1, 2, "streams", 1),
+        (2, 0, "testing", 2), (2, 1, "river", 2), (2, 2, "again", 1),
+        (7, 0, "river", 3), (7, 1, "river", 4), (7, 2, "river", 5),
     ]
     rejects = words.word_count_rejects(spark, folder).collect()
     assert [(r.record_offset, r.reason) for r in rejects] == [(3, "null_line")]
 
 
 def vote_rows(lines):
+    """Made-up console votes, one record per line, in offset order."""
     return [(0, i + 1, at(i), None, line) for i, line in enumerate(lines)]
 
 
@@ -100,6 +102,7 @@ def test_account_balances(spark):
 
 def test_enrichment_final_and_point_in_time(spark):
     profile, purchase = [], []
+    # Made-up users, profiles and purchases; seq orders both topics.
     script = [
         (1, "profile", "john", "First=John"), (2, "purchase", "john", "Apples and Bananas (1)"),
         (3, "purchase", "bob", "Mangoes (2)"), (4, "profile", "john", "First=Johnny"),

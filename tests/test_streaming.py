@@ -114,3 +114,30 @@ def test_snapshot_enrichment_stream_equals_final_lookup(spark):
     assert spark_rows(s_enrichment.enriched_output(spark, out, "inner")) == spark_rows(
         enrichment.enrich_purchases_inner(spark, tables)
     )
+
+
+def test_balance_stream_replays_uncommitted_batch_once(spark):
+    """A batch whose output was written but not committed is re-run with the same id.
+
+    The job is run in several batches; then the last batch's commit marker is
+    removed from the checkpoint, as if the job died after the sink wrote. On
+    restart the batch runs again and overwrites its own output, so no
+    transaction is applied twice.
+    """
+    tables = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="keyflow-replay-")
+    parts = split_topic(spark, tables, "bank_transactions", work)
+    live = os.path.join(work, "bank_transactions")
+    out = os.path.join(work, "out")
+    feed(spark, parts, live, "bank_transactions")
+    run_to_end(*s_balances.start_account_balances(spark, live, out, max_files_per_trigger=1))
+    commits = os.path.join(out, "_checkpoints", "balances", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run_to_end(*s_balances.start_account_balances(spark, live, out, max_files_per_trigger=1))
+    assert os.path.exists(os.path.join(commits, str(last)))
+    assert spark_rows(s_balances.balances_table(spark, out)) == spark_rows(
+        balances.balances_of(balances.transactions(spark, tables))
+    )
