@@ -28,11 +28,15 @@ def votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic(spark, tables_dir, "colour_votes")
 
 
-def choices_of(vote_lines: DataFrame) -> DataFrame:
-    """Valid choices: (topic_partition, record_offset, record_ts, user, colour)."""
-    valid = distinct_records(vote_lines.select(*POSITION, "record_ts", "line")).filter(
-        is_valid_vote(F.col("line"))
-    )
+def choices_of(vote_lines: DataFrame, once: bool = True) -> DataFrame:
+    """Valid choices: (topic_partition, record_offset, record_ts, user, colour).
+
+    With ``once=False`` re-delivered copies are kept: each user's latest
+    choice and the colours ever chosen are the same with or without copies,
+    so the tally and the user table skip the copy-removal shuffle.
+    """
+    recs = vote_lines.select(*POSITION, "record_ts", "line")
+    valid = (distinct_records(recs) if once else recs).filter(is_valid_vote(F.col("line")))
     return valid.select(
         *POSITION,
         "record_ts",
@@ -89,7 +93,7 @@ def colour_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_colour_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest valid colour per user, with the record that set it."""
-    return current_colours(choices_of(votes(spark, tables_dir)))
+    return current_colours(choices_of(votes(spark, tables_dir), once=False))
 
 
 def colour_vote_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,12 +103,12 @@ def colour_vote_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def colour_tally_as_of(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """The tally as it stood at ``cutoff``: only records produced before it count."""
-    return tally(choices_of(produced_before(votes(spark, tables_dir), cutoff)))
+    return tally(choices_of(produced_before(votes(spark, tables_dir), cutoff), once=False))
 
 
 def colour_tally_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tally encoded for a compacted topic: colour key, 8-byte count value."""
-    t = tally(choices_of(votes(spark, tables_dir)))
+    t = tally(choices_of(votes(spark, tables_dir), once=False))
     return t.select(F.col("colour").alias("key"), encode_long(F.col("count")).alias("value"))
 
 
@@ -148,10 +152,10 @@ def colour_tally_incremental(
     """
     store = TableStore(work_dir(spark, "colour_tally_incremental"))
     src = votes(spark, tables_dir)
-    first = choices_of(produced_before(src, cutoff))
+    first = choices_of(produced_before(src, cutoff), once=False)
     store.write(current_colours(first), "user_colours", 1)
     store.write(tally(first), "colour_tally", 1)
-    return merge_choices(spark, store, choices_of(produced_from(src, cutoff)), 1)
+    return merge_choices(spark, store, choices_of(produced_from(src, cutoff), once=False), 1)
 
 
 def merge_choices(spark: SparkSession, store: TableStore, new_choices: DataFrame, version: int) -> DataFrame:

@@ -20,11 +20,14 @@ SNAPSHOT_COLUMNS = ["user_key", "profile", "topic_partition", "record_offset", "
 CHANGELOG_COLUMNS = ["topic_partition", "record_offset", "record_ts", "user_key", "profile"]
 
 
-def changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile records, copies once, null keys dropped."""
-    return distinct_records(read_topic(spark, tables_dir, "profile_changes")).filter(
-        F.col("user_key").isNotNull()
-    )
+def changes(spark: SparkSession, tables_dir: str, once: bool = True) -> DataFrame:
+    """Profile records with null keys dropped; copies once unless ``once=False``.
+
+    A user's last record is the same with or without re-delivered copies, so
+    jobs that only need last records skip the copy-removal shuffle.
+    """
+    raw = read_topic(spark, tables_dir, "profile_changes").filter(F.col("user_key").isNotNull())
+    return distinct_records(raw) if once else raw
 
 
 def current_profiles(profile_changes: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def compacted(profile_changes: DataFrame) -> DataFrame:
 
 def run_profile_snapshot(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Write the current profile table keyed by user; returns its path."""
-    return TableStore(out_dir).write(current_profiles(changes(spark, tables_dir)), "profiles", 1)
+    return TableStore(out_dir).write(current_profiles(changes(spark, tables_dir, once=False)), "profiles", 1)
 
 
 def profile_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +52,7 @@ def profile_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_profile_compaction(spark: SparkSession, tables_dir: str, store: TableStore, version: int) -> str:
     """Write the compacted changelog as a new version of the stored table."""
-    return store.write(compacted(changes(spark, tables_dir)), "profile_changelog", version)
+    return store.write(compacted(changes(spark, tables_dir, once=False)), "profile_changelog", version)
 
 
 def profile_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def profile_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_snapshot_as_of(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """The profile table as it stood at ``cutoff`` (by producer time)."""
-    return current_profiles(produced_before(changes(spark, tables_dir), cutoff))
+    return current_profiles(produced_before(changes(spark, tables_dir, once=False), cutoff))
 
 
 def profile_snapshot_incremental(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
@@ -70,7 +73,7 @@ def profile_snapshot_incremental(spark: SparkSession, tables_dir: str, cutoff: s
     older record arriving in run 2 cannot revive a deleted user.
     """
     store = TableStore(work_dir(spark, "profile_snapshot_incremental"))
-    all_changes = changes(spark, tables_dir)
+    all_changes = changes(spark, tables_dir, once=False)
     store.write(compacted(produced_before(all_changes, cutoff)), "profile_changelog", 1)
     merged = merge_changes(spark, store, produced_from(all_changes, cutoff), 1)
     return merged.filter(F.col("profile").isNotNull()).select(*SNAPSHOT_COLUMNS)
@@ -86,7 +89,7 @@ def merge_changes(spark: SparkSession, store: TableStore, new_changes: DataFrame
 
 def deleted_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users whose last record is a delete, with that record."""
-    return tombstones(changes(spark, tables_dir), "user_key", "profile").select(
+    return tombstones(changes(spark, tables_dir, once=False), "user_key", "profile").select(
         "user_key", "topic_partition", "record_offset", "record_ts"
     )
 
@@ -107,5 +110,5 @@ def profile_compaction_purged(spark: SparkSession, tables_dir: str) -> DataFrame
     The smallest log that still rebuilds the current table, for readers that
     no longer need to learn about deletes.
     """
-    purged = compact(changes(spark, tables_dir), "user_key", "profile", purge_deletes=True)
+    purged = compact(changes(spark, tables_dir, once=False), "user_key", "profile", purge_deletes=True)
     return purged.select(*CHANGELOG_COLUMNS)
