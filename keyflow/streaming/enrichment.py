@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,27 +33,49 @@ PROFILE_STATE = "profile string, deleted boolean, record_ts timestamp, record_of
 
 
 def enrich_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one user's records in order; yield its purchases with the profile then."""
+    """Apply one user's records in order; yield its purchases with the profile then.
+
+    Vectorised over the user's rows in this micro-batch (their number is
+    bounded by the trigger size): rows are sorted once, changes not newer
+    than the stored one are ignored, and each purchase takes the latest
+    newer change before it, else the stored profile.
+    """
     rows = pd.concat(list(batches), ignore_index=True)
     rows = rows.sort_values(["record_ts", "side", "record_offset", "topic_partition"], kind="stable")
+    rows = rows.reset_index(drop=True)
+    ts = pd.to_datetime(rows["record_ts"])
+    off = rows["record_offset"].astype("int64")
+    part = rows["topic_partition"].astype("int64")
+    change = (rows["side"] == 0).to_numpy()
     if state.exists:
-        profile, deleted, ts, offset, partition = state.get
-        current = (pd.Timestamp(ts), int(offset), int(partition))
+        profile, deleted, cts, coff, cpart = state.get
+        cts = pd.Timestamp(cts)
+        newer = (ts > cts) | ((ts == cts) & ((off > coff) | ((off == coff) & (part > cpart))))
+        change = change & newer.to_numpy()
     else:
-        profile, deleted, current = None, True, None
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.side == 0:
-            position = (pd.Timestamp(r.record_ts), int(r.record_offset), int(r.topic_partition))
-            if current is None or position > current:
-                profile, deleted, current = r.text, r.text is None, position
-        else:
-            out.append((r.topic_partition, r.record_offset, key[0], r.text, profile, not deleted))
-    if current is not None:
-        state.update((profile, deleted, current[0].to_pydatetime(), current[1], current[2]))
-    yield pd.DataFrame(
-        out, columns=["topic_partition", "record_offset", "user_key", "purchase", "profile", "matched"]
+        profile, deleted = None, True
+    idx = np.arange(len(rows))
+    last = np.maximum.accumulate(np.where(change, idx, -1))
+    texts = rows["text"].to_numpy(dtype=object)
+    buys = ~(rows["side"] == 0).to_numpy()
+    seen = last[buys]
+    own = seen >= 0
+    found = np.where(own, texts[np.where(own, seen, 0)], None)
+    out = pd.DataFrame(
+        {
+            "topic_partition": rows["topic_partition"].to_numpy()[buys],
+            "record_offset": rows["record_offset"].to_numpy()[buys],
+            "user_key": key[0],
+            "purchase": texts[buys],
+            "profile": np.where(own, found, profile),
+            "matched": np.where(own, pd.notna(found), not deleted).astype(bool),
+        }
     )
+    if change.any():
+        i = int(np.flatnonzero(change)[-1])
+        text = texts[i]
+        state.update((text, text is None, ts.iloc[i].to_pydatetime(), int(off.iloc[i]), int(part.iloc[i])))
+    yield out
 
 
 def _write_outputs(path: str):

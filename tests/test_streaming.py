@@ -141,3 +141,29 @@ def test_balance_stream_replays_uncommitted_batch_once(spark):
     assert spark_rows(s_balances.balances_table(spark, out)) == spark_rows(
         balances.balances_of(balances.transactions(spark, tables))
     )
+
+
+def test_enrichment_stream_across_batches_matches_point_in_time(spark):
+    """Fed in producer-time slices, the live enrichment equals the as-of join."""
+    tables = data_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="keyflow-enrich-slices-")
+    bounds = ["2026-03-08", "2026-03-16", "2026-03-24"]
+    slices = [F.col("record_ts") < F.lit(bounds[0]).cast("timestamp")]
+    slices += [
+        (F.col("record_ts") >= F.lit(a).cast("timestamp")) & (F.col("record_ts") < F.lit(b).cast("timestamp"))
+        for a, b in zip(bounds, bounds[1:])
+    ]
+    slices += [F.col("record_ts") >= F.lit(bounds[-1]).cast("timestamp")]
+    folders = {t: os.path.join(work, t) for t in ("purchase_events", "profile_changes")}
+    for cond in slices:
+        for topic, folder in folders.items():
+            read_topic(spark, tables, topic).filter(cond).coalesce(1).write.mode("append").parquet(folder)
+    out = os.path.join(work, "out")
+    run_to_end(
+        *s_enrichment.start_enrichment(
+            spark, folders["purchase_events"], folders["profile_changes"], out, max_files_per_trigger=1
+        )
+    )
+    left = s_enrichment.enriched_output(spark, out, "left").drop("matched")
+    assert spark.read.parquet(os.path.join(out, "left")).select("batch_id").distinct().count() > 1
+    assert spark_rows(left) == spark_rows(enrichment.enrich_purchases_asof_left(spark, tables))
