@@ -141,10 +141,15 @@ def account_balance_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def running_balances(valid: DataFrame) -> DataFrame:
-    """Each valid record with its key's count, balance and time just after it."""
-    cols = [*POSITION, "customer_key", "amount", "time_ms"]
-    chunked = order_chunks(valid.select(*cols), RECORD_ORDER)
+def running_balances(tx: DataFrame) -> DataFrame:
+    """Each valid record with its key's count, balance and time just after it.
+
+    Copies are removed inside the range shuffle that cuts the record order
+    into chunks, and invalid records are dropped when the stored chunks are
+    read, so the decoded records cross the network once.
+    """
+    decoded = decode(tx).select(*POSITION, "customer_key", "amount", "time_ms", "reason")
+    chunked = order_chunks(decoded, RECORD_ORDER, dedupe=POSITION).filter(F.col("reason").isNull())
     return running_aggregates(
         chunked,
         ["customer_key"],
@@ -160,7 +165,7 @@ def running_balances(valid: DataFrame) -> DataFrame:
 
 def account_balance_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update history: after each valid transaction, its customer's new state."""
-    r = running_balances(valid_transactions(transactions(spark, tables_dir)))
+    r = running_balances(transactions(spark, tables_dir))
     return r.select(
         *POSITION,
         "customer_key",
@@ -172,7 +177,7 @@ def account_balance_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_balance_update_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The balance topic as it receives updates: one JSON record per transaction."""
-    r = running_balances(valid_transactions(transactions(spark, tables_dir)))
+    r = running_balances(transactions(spark, tables_dir))
     time_text = format_instant_millis(epoch_floor(F.col("run_time")))
     return r.select(
         *POSITION,
@@ -241,7 +246,7 @@ def transaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions dated before an earlier-arriving one of the same customer."""
-    r = running_balances(valid_transactions(transactions(spark, tables_dir)))
+    r = running_balances(transactions(spark, tables_dir))
     prior = epoch_floor(F.coalesce(F.col("prior_time"), F.lit(0).cast("long")))
     return r.filter(F.col("time_ms") < prior).select(
         *POSITION,
@@ -271,7 +276,7 @@ def duplicate_transaction_payloads(spark: SparkSession, tables_dir: str) -> Data
 
 def account_overdrafts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions taking a running balance from zero or above to below zero."""
-    r = running_balances(valid_transactions(transactions(spark, tables_dir)))
+    r = running_balances(transactions(spark, tables_dir))
     after = F.col("run_balance").cast("long")
     before = after - F.col("amount")
     return r.filter((before >= 0) & (after < 0)).select(
@@ -281,7 +286,7 @@ def account_overdrafts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_min_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's lowest running balance and the first record reaching it."""
-    r = running_balances(valid_transactions(transactions(spark, tables_dir)))
+    r = running_balances(transactions(spark, tables_dir))
     lowest = F.min(F.struct(F.col("run_balance").cast("long").alias("b"), *[F.col(c) for c in RECORD_ORDER]))
     return r.groupBy("customer_key").agg(lowest.alias("m")).select(
         "customer_key",

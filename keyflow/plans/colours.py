@@ -117,9 +117,10 @@ def tally_updates(choices: DataFrame) -> DataFrame:
 
     Two skew-split running scans: the user's previous colour (a hot user is
     spread over all tasks), then each colour's running count (three colours
-    would otherwise mean three tasks).
+    would otherwise mean three tasks). Re-delivered copies, if ``choices``
+    still has them, are removed in the range shuffle.
     """
-    chunked = order_chunks(choices.select(*RECORD_ORDER, "user", "colour"), RECORD_ORDER)
+    chunked = order_chunks(choices.select(*RECORD_ORDER, "user", "colour"), RECORD_ORDER, dedupe=POSITION)
     with_prev = running_aggregates(
         chunked, ["user"], RECORD_ORDER, [Running("previous", "last", F.col("colour"), inclusive=False)]
     )
@@ -138,7 +139,7 @@ def tally_updates(choices: DataFrame) -> DataFrame:
 
 def colour_tally_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Update history of the tally: every count change, in record order."""
-    return tally_updates(choices_of(votes(spark, tables_dir)))
+    return tally_updates(choices_of(votes(spark, tables_dir), once=False))
 
 
 def colour_tally_incremental(
@@ -196,7 +197,7 @@ def colour_tally_update_records(spark: SparkSession, tables_dir: str) -> DataFra
     One record per count change (a retraction and an addition for a user who
     moves); the last record per colour decodes to its final tally.
     """
-    updates = tally_updates(choices_of(votes(spark, tables_dir)))
+    updates = tally_updates(choices_of(votes(spark, tables_dir), once=False))
     return updates.select(
         *POSITION, F.col("colour").alias("key"), encode_long(F.col("count")).alias("value")
     )
