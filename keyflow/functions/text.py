@@ -23,23 +23,34 @@ def lower_full(text: Column) -> Column:
     return F.lower(text)
 
 
+def _from_split(parts: Column) -> Column:
+    """Token list from a split at maximal separator runs.
+
+    Because runs are maximal, such a split has at most one trailing empty
+    string (dropped here), and a line of separators only splits into exactly
+    two empty strings (no token). An empty line splits into ``[""]``, which
+    is kept.
+    """
+    n = F.size(parts)
+    only_separators = (n == 2) & (F.get(parts, 0) == "") & (F.get(parts, 1) == "")
+    trailing_empty = (n > 1) & (F.get(parts, n - 1) == "")
+    return (
+        F.when(only_separators, F.array().cast("array<string>"))
+        .when(trailing_empty, F.slice(parts, 1, n - 1))
+        .otherwise(parts)
+    )
+
+
 def with_tokens(df: DataFrame, line: str, out: str, separators: str = SEPARATOR_RUN) -> DataFrame:
     """Add ``out``, the token array of column ``line``.
 
-    The lower-cased line and its body without trailing separators are
-    projected as columns first, so each is computed once per row.
+    The line is lower-cased and split once (projected as a column, so it is
+    computed once per row); the split is then trimmed to the token rules
+    with array operations instead of a second pass over the text.
     """
-    low, body = f"_{out}_low", f"_{out}_body"
-    staged = df.withColumn(low, lower_full(F.col(line))).withColumn(
-        body, F.regexp_replace(F.col(low), separators + r"\z", "")
-    )
-    tokens = (
-        F.when(F.col(low).isNull(), F.lit(None).cast("array<string>"))
-        .when(F.col(low) == "", F.array(F.lit("")))
-        .when(F.col(body) == "", F.array().cast("array<string>"))
-        .otherwise(F.split(F.col(body), separators))
-    )
-    return staged.withColumn(out, tokens).drop(low, body)
+    parts = f"_{out}_parts"
+    staged = df.withColumn(parts, F.split(lower_full(F.col(line)), separators))
+    return staged.withColumn(out, _from_split(F.col(parts))).drop(parts)
 
 
 def explode_tokens(df: DataFrame, line: str, keep: list[str], position: str | None = None) -> DataFrame:
@@ -60,11 +71,4 @@ def explode_tokens(df: DataFrame, line: str, keep: list[str], position: str | No
 
 def tokenize(line: Column, separators: str = SEPARATOR_RUN) -> Column:
     """array<string> of the line's lower-cased words, in order; null for null."""
-    low = lower_full(line)
-    body = F.regexp_replace(low, separators + r"\z", "")
-    return (
-        F.when(low.isNull(), F.lit(None).cast("array<string>"))
-        .when(low == "", F.array(F.lit("")))
-        .when(body == "", F.array().cast("array<string>"))
-        .otherwise(F.split(body, separators))
-    )
+    return _from_split(F.split(lower_full(line), separators))
