@@ -42,7 +42,10 @@ def start_account_balances(
 ) -> list[StreamingQuery]:
     use_disk_state(spark)
     src = read_topic_stream(spark, source, "bank_transactions", max_files_per_trigger)
-    decoded = decode(src.dropDuplicates(POSITION))
+    # Decode before de-duplicating, so the validity filter below stays above
+    # the de-duplication instead of being pushed into the scan as repeated
+    # JSON parsing.
+    decoded = decode(src).dropDuplicates(POSITION)
     folded = (
         decoded.filter(F.col("reason").isNull())
         .groupBy("customer_key")
