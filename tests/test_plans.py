@@ -67,3 +67,25 @@ def test_word_count_reads_only_needed_columns(spark):
     plan = plan_text(words.word_counts(words.lines(spark, data_dir("sf0.001"))))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
     assert schemas and all("record_key" not in s and "record_ts" not in s for s in schemas)
+
+
+@pytest.mark.parametrize(
+    "job", ["transaction_parse", "transaction_rejects", "transaction_name_mismatch", "account_balances_as_of", "top_balances"]
+)
+def test_payload_parsed_once(spark, job):
+    """Filters on decoded fields must not be pushed into the scan as repeated JSON parsing."""
+    from keyflow.plans import balances
+
+    df = getattr(balances, job)(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") <= 2, f"{job} parses payloads {plan.count('parseJson')} times"
+
+
+@pytest.mark.parametrize("job", ["word_count_by_source", "line_tokens", "distinct_words_approx", "top_words"])
+def test_lines_split_once(spark, job):
+    """No inferred filter may re-tokenize lines inside the scan."""
+    from keyflow.plans import words
+
+    df = getattr(words, job)(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1, f"{job} splits lines {plan.count('split(')} times"
