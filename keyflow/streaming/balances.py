@@ -19,7 +19,7 @@ from keyflow.operators.store import BATCH, read_upserts
 from keyflow.plans.balances import balance_json, decode, epoch_floor
 from keyflow.session import work_dir
 from keyflow.sources.topics import POSITION, read_topic_stream, topic_path
-from keyflow.streaming.common import run_to_end, start_append_files, use_disk_state
+from keyflow.streaming.common import run_to_end, start_append_files, state_partitions_for, use_disk_state, with_state_partitions
 
 
 def _write_balances(path: str):
@@ -38,7 +38,12 @@ def _write_balances(path: str):
 
 
 def start_account_balances(
-    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None, once: bool = True
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     use_disk_state(spark)
     src = read_topic_stream(spark, source, "bank_transactions", max_files_per_trigger)
@@ -56,10 +61,11 @@ def start_account_balances(
         )
     )
     rejects = decoded.filter(F.col("reason").isNotNull()).select(*POSITION, "customer_key", "payload", "reason")
-    return [
-        _start_update(folded, out_dir, once),
-        start_append_files(rejects, f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects", once),
-    ]
+    with with_state_partitions(spark, state_partitions):
+        return [
+            _start_update(folded, out_dir, once),
+            start_append_files(rejects, f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects", once),
+        ]
 
 
 def _start_update(folded: DataFrame, out_dir: str, once: bool) -> StreamingQuery:
@@ -82,6 +88,7 @@ def balances_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def account_balances_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the balance job over all available transactions; return the balances."""
     out = work_dir(spark, "account_balances_stream")
-    run_to_end(*start_account_balances(spark, topic_path(tables_dir, "bank_transactions"), out))
+    source = topic_path(tables_dir, "bank_transactions")
+    run_to_end(*start_account_balances(spark, source, out, state_partitions=state_partitions_for(spark, source)))
     return balances_table(spark, out)
 

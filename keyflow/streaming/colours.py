@@ -24,7 +24,7 @@ from keyflow.functions.votes import is_valid_vote, vote_colour, vote_user
 from keyflow.operators.store import read_upserts
 from keyflow.session import work_dir
 from keyflow.sources.topics import read_topic_stream, topic_path
-from keyflow.streaming.common import run_to_end, ship_python_state_code, start_upserts, use_disk_state
+from keyflow.streaming.common import run_to_end, ship_python_state_code, start_upserts, state_partitions_for, use_disk_state, with_state_partitions
 
 SIGNED_SCHEMA = "colour string, delta long"
 CHOICE_STATE = "colour string, record_offset long, topic_partition int"
@@ -60,7 +60,12 @@ def move_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def start_colour_tally(
-    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None, once: bool = True
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     use_disk_state(spark)
     ship_python_state_code()
@@ -75,7 +80,8 @@ def start_colour_tally(
         move_user, SIGNED_SCHEMA, CHOICE_STATE, "append", GroupStateTimeout.NoTimeout
     )
     tally = signed.groupBy("colour").agg(F.sum("delta").cast("long").alias("count"))
-    return [start_upserts(tally, f"{out_dir}/tally", f"{out_dir}/_checkpoints/tally", once)]
+    with with_state_partitions(spark, state_partitions):
+        return [start_upserts(tally, f"{out_dir}/tally", f"{out_dir}/_checkpoints/tally", once)]
 
 
 def tally_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -85,5 +91,6 @@ def tally_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def colour_tally_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the continuous tally over all available votes; return the tally."""
     out = work_dir(spark, "colour_tally_stream")
-    run_to_end(*start_colour_tally(spark, topic_path(tables_dir, "colour_votes"), out))
+    source = topic_path(tables_dir, "colour_votes")
+    run_to_end(*start_colour_tally(spark, source, out, state_partitions=state_partitions_for(spark, source)))
     return tally_table(spark, out)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.operators.store import upsert_batch_writer
 
+# Input bytes per state partition when a job sizes its state from its input.
+BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -24,6 +29,43 @@ def ship_python_state_code() -> None:
     cloudpickle.register_pickle_by_value(keyflow)
 
 
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files under ``paths`` on the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        total += hpath.getFileSystem(conf).getContentSummary(hpath).getLength()
+    return total
+
+
+def state_partitions_for(spark: SparkSession, *paths: str) -> int:
+    """State partitions for a job over ``paths``: one per 128 MB, at most the shuffle width."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(width, math.ceil(input_bytes(spark, *paths) / BYTES_PER_STATE_PARTITION)))
+
+
+@contextmanager
+def with_state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start queries inside this block with ``n`` shuffle (and state) partitions.
+
+    A stateful query fixes its partition count in the checkpoint when it
+    first starts; the session setting is restored once the queries have
+    started. ``None`` keeps the session setting.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def use_disk_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB on local disk rather than the JVM heap.
 

@@ -25,7 +25,7 @@ from keyflow.operators.joins import lookup_join
 from keyflow.operators.store import BATCH
 from keyflow.session import work_dir
 from keyflow.sources.topics import TOPIC_SCHEMAS, POSITION, distinct_records, path_exists, read_topic_stream, topic_path
-from keyflow.streaming.common import run_to_end, ship_python_state_code, start_batches, use_disk_state
+from keyflow.streaming.common import run_to_end, ship_python_state_code, start_batches, state_partitions_for, use_disk_state, with_state_partitions
 
 MERGED = ["user_key", "record_ts", "side", "record_offset", "topic_partition", "text"]
 OUTPUT_SCHEMA = "topic_partition int, record_offset long, user_key string, purchase string, profile string, matched boolean"
@@ -102,6 +102,7 @@ def start_enrichment(
     out_dir: str,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     use_disk_state(spark)
     ship_python_state_code()
@@ -119,7 +120,8 @@ def start_enrichment(
     enriched = merged.groupBy("user_key").applyInPandasWithState(
         enrich_user, OUTPUT_SCHEMA, PROFILE_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    return [start_batches(enriched, _write_outputs(out_dir), f"{out_dir}/_checkpoints/enrich", once)]
+    with with_state_partitions(spark, state_partitions):
+        return [start_batches(enriched, _write_outputs(out_dir), f"{out_dir}/_checkpoints/enrich", once)]
 
 
 def enriched_output(spark: SparkSession, out_dir: str, which: str = "left") -> DataFrame:
@@ -129,11 +131,9 @@ def enriched_output(spark: SparkSession, out_dir: str, which: str = "left") -> D
 def enrich_purchases_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run continuous enrichment over all available input; return the left output."""
     out = work_dir(spark, "enrich_purchases_stream")
-    run_to_end(
-        *start_enrichment(
-            spark, topic_path(tables_dir, "purchase_events"), topic_path(tables_dir, "profile_changes"), out
-        )
-    )
+    buys, changes = topic_path(tables_dir, "purchase_events"), topic_path(tables_dir, "profile_changes")
+    n = state_partitions_for(spark, buys, changes)
+    run_to_end(*start_enrichment(spark, buys, changes, out, state_partitions=n))
     return enriched_output(spark, out, "left")
 
 
@@ -174,6 +174,7 @@ def start_snapshot_enrichment(
     out_dir: str,
     max_files_per_trigger: int | None = None,
     once: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Enrich the purchase stream against the profile table re-read for each batch.
 
@@ -185,22 +186,21 @@ def start_snapshot_enrichment(
     use_disk_state(spark)
     buys = read_topic_stream(spark, purchases_source, "purchase_events", max_files_per_trigger)
     buys = buys.filter(F.col("user_key").isNotNull() & F.col("purchase").isNotNull()).dropDuplicates(POSITION)
-    return [
-        start_batches(
-            buys.select(*POSITION, "user_key", "purchase"),
-            _write_with_snapshot(spark, profiles_path, out_dir),
-            f"{out_dir}/_checkpoints/snapshot_enrich",
-            once,
-        )
-    ]
+    with with_state_partitions(spark, state_partitions):
+        return [
+            start_batches(
+                buys.select(*POSITION, "user_key", "purchase"),
+                _write_with_snapshot(spark, profiles_path, out_dir),
+                f"{out_dir}/_checkpoints/snapshot_enrich",
+                once,
+            )
+        ]
 
 
 def enrich_purchases_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the per-batch lookup enrichment over all purchases; return the left output."""
     out = work_dir(spark, "enrich_purchases_snapshot_stream")
-    run_to_end(
-        *start_snapshot_enrichment(
-            spark, topic_path(tables_dir, "purchase_events"), topic_path(tables_dir, "profile_changes"), out
-        )
-    )
+    buys, changes = topic_path(tables_dir, "purchase_events"), topic_path(tables_dir, "profile_changes")
+    n = state_partitions_for(spark, buys)
+    run_to_end(*start_snapshot_enrichment(spark, buys, changes, out, state_partitions=n))
     return enriched_output(spark, out, "left")

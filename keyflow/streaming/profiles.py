@@ -15,13 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow.operators.store import read_upserts
 from keyflow.session import work_dir
 from keyflow.sources.topics import read_topic_stream, topic_path
-from keyflow.streaming.common import run_to_end, start_upserts, use_disk_state
+from keyflow.streaming.common import run_to_end, start_upserts, state_partitions_for, use_disk_state, with_state_partitions
 
 COLUMNS = ["user_key", "profile", "topic_partition", "record_offset", "record_ts"]
 
 
 def start_profile_table(
-    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None, once: bool = True
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     use_disk_state(spark)
     src = read_topic_stream(spark, source, "profile_changes", max_files_per_trigger)
@@ -32,7 +37,8 @@ def start_profile_table(
         .agg(last.alias("l"))
         .select("user_key", "l.profile", "l.topic_partition", "l.record_offset", "l.record_ts")
     )
-    return [start_upserts(latest, f"{out_dir}/changelog", f"{out_dir}/_checkpoints/changelog", once)]
+    with with_state_partitions(spark, state_partitions):
+        return [start_upserts(latest, f"{out_dir}/changelog", f"{out_dir}/_checkpoints/changelog", once)]
 
 
 def profile_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -43,5 +49,6 @@ def profile_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def profile_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the profile table from the changelog stream; return the live users."""
     out = work_dir(spark, "profile_snapshot_stream")
-    run_to_end(*start_profile_table(spark, topic_path(tables_dir, "profile_changes"), out))
+    source = topic_path(tables_dir, "profile_changes")
+    run_to_end(*start_profile_table(spark, source, out, state_partitions=state_partitions_for(spark, source)))
     return profile_table(spark, out)

@@ -17,11 +17,16 @@ from keyflow.functions.text import explode_tokens
 from keyflow.operators.store import read_upserts
 from keyflow.session import work_dir
 from keyflow.sources.topics import POSITION, read_topic_stream, topic_path
-from keyflow.streaming.common import run_to_end, start_append_files, start_upserts, use_disk_state
+from keyflow.streaming.common import run_to_end, start_append_files, start_upserts, state_partitions_for, use_disk_state, with_state_partitions
 
 
 def start_word_count(
-    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None, once: bool = True
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    max_files_per_trigger: int | None = None,
+    once: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the counts and rejects queries over the text-line topic at ``source``."""
     use_disk_state(spark)
@@ -35,10 +40,11 @@ def start_word_count(
     rejects = recs.filter(F.col("line").isNull()).select(
         *POSITION, "record_ts", "record_key", F.lit("null_line").alias("reason")
     )
-    return [
-        start_upserts(counts, f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", once),
-        start_append_files(rejects, f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects", once),
-    ]
+    with with_state_partitions(spark, state_partitions):
+        return [
+            start_upserts(counts, f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", once),
+            start_append_files(rejects, f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects", once),
+        ]
 
 
 def word_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -48,5 +54,6 @@ def word_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the continuous word count over all available lines; return the counts."""
     out = work_dir(spark, "word_count_stream")
-    run_to_end(*start_word_count(spark, topic_path(tables_dir, "text_lines"), out))
+    source = topic_path(tables_dir, "text_lines")
+    run_to_end(*start_word_count(spark, source, out, state_partitions=state_partitions_for(spark, source)))
     return word_counts_table(spark, out)
