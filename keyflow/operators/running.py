@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.store import stored
 from keyflow.operators.store import stored
-from keyflow.session import default_chunks
 
 CHUNK = "_chunk"
 
@@ -60,8 +59,10 @@ def order_chunks(
     final window), and both reads must see the same chunk boundaries
     without re-running the scan and the range shuffle.
     """
-    n = num_chunks or default_chunks(df.sparkSession)
-    out = df.repartitionByRange(n, *[F.col(c) for c in order])
+    cols = [F.col(c) for c in order]
+    # Without an explicit count, adaptive execution sizes the chunks from the
+    # data; coalescing merges neighbouring ranges, so chunk ids stay ordered.
+    out = df.repartitionByRange(num_chunks, *cols) if num_chunks else df.repartitionByRange(*cols)
     if dedupe:
         out = out.dropDuplicates(dedupe)
     return stored(out.withColumn(CHUNK, F.spark_partition_id()), "order_chunks")

@@ -35,7 +35,3 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """
     return f"{checkpoint_root(spark).rstrip('/')}/keyflow/{job}/{uuid.uuid4().hex}"
 
-
-def default_chunks(spark: SparkSession) -> int:
-    """Number of order chunks for skew-splitting scans: the shuffle width."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
