@@ -41,9 +41,15 @@ def input_bytes(spark: SparkSession, *paths: str) -> int:
 
 
 def state_partitions_for(spark: SparkSession, *paths: str) -> int:
-    """State partitions for a job over ``paths``: one per 128 MB, at most the shuffle width."""
+    """State partitions for a job over ``paths``.
+
+    One per 128 MB of input, but at least the cluster's default parallelism
+    (so every core works on the keyed state) and at most the shuffle width.
+    """
     width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(width, math.ceil(input_bytes(spark, *paths) / BYTES_PER_STATE_PARTITION)))
+    floor = min(width, spark.sparkContext.defaultParallelism)
+    by_size = math.ceil(input_bytes(spark, *paths) / BYTES_PER_STATE_PARTITION)
+    return max(1, floor, min(width, by_size))
 
 
 @contextmanager
