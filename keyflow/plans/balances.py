@@ -18,7 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.instants import format_instant_millis, millis_to_timestamp
-from keyflow.functions.payload import coerce_amount, has_field, parse_payload, payload_name, payload_time_millis
+from keyflow.functions.payload import (
+    coerce_amount,
+    has_field,
+    parse_payload,
+    payload_name,
+    payload_time_millis,
+)
 from keyflow.operators.changelog import RECORD_ORDER
 from keyflow.operators.running import Running, order_chunks, running_aggregates
 from keyflow.operators.store import TableStore

@@ -19,7 +19,13 @@ from keyflow.operators.store import BATCH, read_upserts
 from keyflow.plans.balances import balance_json, decode, epoch_floor
 from keyflow.session import work_dir
 from keyflow.sources.topics import POSITION, read_topic_stream, topic_path
-from keyflow.streaming.common import run_to_end, start_append_files, state_partitions_for, use_disk_state, with_state_partitions
+from keyflow.streaming.common import (
+    run_to_end,
+    start_append_files,
+    state_partitions_for,
+    use_disk_state,
+    with_state_partitions,
+)
 
 
 def _write_balances(path: str):

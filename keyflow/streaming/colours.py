@@ -24,9 +24,19 @@ from keyflow.functions.votes import is_valid_vote, vote_colour, vote_user
 from keyflow.operators.store import read_upserts
 from keyflow.session import work_dir
 from keyflow.sources.topics import read_topic_stream, topic_path
-from keyflow.streaming.common import run_to_end, ship_python_state_code, start_upserts, state_partitions_for, use_disk_state, with_state_partitions
+from keyflow.streaming.common import (
+    make_dirs,
+    run_to_end,
+    ship_python_state_code,
+    start_append_files,
+    start_upserts,
+    state_partitions_for,
+    use_disk_state,
+    with_state_partitions,
+)
 
 SIGNED_SCHEMA = "colour string, delta long"
+CHOICE_SCHEMA = "topic_partition int, record_offset long, record_ts timestamp, user string, colour string"
 CHOICE_STATE = "colour string, record_offset long, topic_partition int"
 
 
@@ -67,21 +77,36 @@ def start_colour_tally(
     once: bool = True,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
+    """Start the hand-off and tally queries over the vote topic at ``source``.
+
+    The first query writes valid (user, colour) choices to an intermediate
+    keyed table with Spark's exactly-once file sink; the second reads that
+    table as a stream (only committed files) and keeps the tally. With
+    ``once`` the hand-off runs to the end before the tally starts.
+    """
     use_disk_state(spark)
     ship_python_state_code()
     src = read_topic_stream(spark, source, "colour_votes", max_files_per_trigger)
     choices = src.filter(is_valid_vote(F.col("line"))).select(
-        "record_offset",
         "topic_partition",
+        "record_offset",
+        "record_ts",
         vote_user(F.col("line")).alias("user"),
         vote_colour(F.col("line")).alias("colour"),
     )
-    signed = choices.groupBy("user").applyInPandasWithState(
+    handoff_path = f"{out_dir}/choices"
+    handoff = start_append_files(choices, handoff_path, f"{out_dir}/_checkpoints/choices", once)
+    if once:
+        run_to_end(handoff)
+    else:
+        make_dirs(spark, handoff_path)
+    handed = spark.readStream.schema(CHOICE_SCHEMA).parquet(handoff_path)
+    signed = handed.groupBy("user").applyInPandasWithState(
         move_user, SIGNED_SCHEMA, CHOICE_STATE, "append", GroupStateTimeout.NoTimeout
     )
     tally = signed.groupBy("colour").agg(F.sum("delta").cast("long").alias("count"))
     with with_state_partitions(spark, state_partitions):
-        return [start_upserts(tally, f"{out_dir}/tally", f"{out_dir}/_checkpoints/tally", once)]
+        return [handoff, start_upserts(tally, f"{out_dir}/tally", f"{out_dir}/_checkpoints/tally", once)]
 
 
 def tally_table(spark: SparkSession, out_dir: str) -> DataFrame:

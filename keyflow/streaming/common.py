@@ -40,6 +40,13 @@ def input_bytes(spark: SparkSession, *paths: str) -> int:
     return total
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) on the cluster file system if missing."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def state_partitions_for(spark: SparkSession, *paths: str) -> int:
     """State partitions for a job over ``paths``.
 

@@ -24,8 +24,22 @@ from keyflow.operators.changelog import snapshot
 from keyflow.operators.joins import lookup_join
 from keyflow.operators.store import BATCH
 from keyflow.session import work_dir
-from keyflow.sources.topics import TOPIC_SCHEMAS, POSITION, distinct_records, path_exists, read_topic_stream, topic_path
-from keyflow.streaming.common import run_to_end, ship_python_state_code, start_batches, state_partitions_for, use_disk_state, with_state_partitions
+from keyflow.sources.topics import (
+    TOPIC_SCHEMAS,
+    POSITION,
+    distinct_records,
+    path_exists,
+    read_topic_stream,
+    topic_path,
+)
+from keyflow.streaming.common import (
+    run_to_end,
+    ship_python_state_code,
+    start_batches,
+    state_partitions_for,
+    use_disk_state,
+    with_state_partitions,
+)
 
 MERGED = ["user_key", "record_ts", "side", "record_offset", "topic_partition", "text"]
 OUTPUT_SCHEMA = "topic_partition int, record_offset long, user_key string, purchase string, profile string, matched boolean"

@@ -15,7 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow.operators.store import read_upserts
 from keyflow.session import work_dir
 from keyflow.sources.topics import read_topic_stream, topic_path
-from keyflow.streaming.common import run_to_end, start_upserts, state_partitions_for, use_disk_state, with_state_partitions
+from keyflow.streaming.common import (
+    run_to_end,
+    start_upserts,
+    state_partitions_for,
+    use_disk_state,
+    with_state_partitions,
+)
 
 COLUMNS = ["user_key", "profile", "topic_partition", "record_offset", "record_ts"]
 

@@ -17,7 +17,14 @@ from keyflow.functions.text import explode_tokens
 from keyflow.operators.store import read_upserts
 from keyflow.session import work_dir
 from keyflow.sources.topics import POSITION, read_topic_stream, topic_path
-from keyflow.streaming.common import run_to_end, start_append_files, start_upserts, state_partitions_for, use_disk_state, with_state_partitions
+from keyflow.streaming.common import (
+    run_to_end,
+    start_append_files,
+    start_upserts,
+    state_partitions_for,
+    use_disk_state,
+    with_state_partitions,
+)
 
 
 def start_word_count(
