@@ -34,9 +34,8 @@ def event_colour_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users per colour by each user's latest click, view or purchase."""
     colour = F.create_map(*[F.lit(x) for kv in EVENT_COLOURS.items() for x in kv])[F.col("event_type")]
     choices = events(spark, tables_dir).select(*EVENT_ORDER, "user_id", colour.alias("colour"))
-    return tally_current(
-        choices.filter(F.col("colour").isNotNull()), "user_id", "colour", EVENT_ORDER, groups=list(EVENT_COLOURS.values())
-    )
+    valid = choices.filter(F.col("colour").isNotNull())
+    return tally_current(valid, "user_id", "colour", EVENT_ORDER, groups=list(EVENT_COLOURS.values()))
 
 
 def cents(x: Column) -> Column:
@@ -52,9 +51,8 @@ def event_account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(cents(F.col("value"))).cast("long").alias("balance"),
         F.max(ntz_millis(F.col("ts"))).alias("t"),
     )
-    return agg.select(
-        "user_id", "count", "balance", format_instant_millis(F.greatest(F.col("t"), F.lit(0).cast("long"))).alias("time")
-    )
+    latest = format_instant_millis(F.greatest(F.col("t"), F.lit(0).cast("long")))
+    return agg.select("user_id", "count", "balance", latest.alias("time"))
 
 
 def order_account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:

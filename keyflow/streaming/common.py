@@ -124,7 +124,10 @@ def start_batches(
 def start_append_files(df: DataFrame, out_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Run an appending stream into Parquet files with Spark's exactly-once file sink."""
     return _trigger(
-        df.writeStream.outputMode("append").format("parquet").option("path", out_path).option("checkpointLocation", checkpoint),
+        df.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint),
         once,
         None,
     )

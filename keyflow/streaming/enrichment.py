@@ -42,7 +42,9 @@ from keyflow.streaming.common import (
 )
 
 MERGED = ["user_key", "record_ts", "side", "record_offset", "topic_partition", "text"]
-OUTPUT_SCHEMA = "topic_partition int, record_offset long, user_key string, purchase string, profile string, matched boolean"
+OUTPUT_SCHEMA = (
+    "topic_partition int, record_offset long, user_key string, purchase string, profile string, matched boolean"
+)
 PROFILE_STATE = "profile string, deleted boolean, record_ts timestamp, record_offset long, topic_partition int"
 
 
@@ -125,10 +127,12 @@ def start_enrichment(
     changes = read_topic_stream(spark, profiles_source, "profile_changes", max_files_per_trigger)
     changes = changes.filter(F.col("user_key").isNotNull())
     merged = buys.select(
-        "user_key", "record_ts", F.lit(1).alias("side"), "record_offset", "topic_partition", F.col("purchase").alias("text")
+        "user_key", "record_ts", F.lit(1).alias("side"), "record_offset", "topic_partition",
+        F.col("purchase").alias("text"),
     ).unionByName(
         changes.select(
-            "user_key", "record_ts", F.lit(0).alias("side"), "record_offset", "topic_partition", F.col("profile").alias("text")
+            "user_key", "record_ts", F.lit(0).alias("side"), "record_offset", "topic_partition",
+            F.col("profile").alias("text"),
         )
     )
     enriched = merged.groupBy("user_key").applyInPandasWithState(
@@ -175,7 +179,8 @@ def _write_with_snapshot(spark: SparkSession, profiles_path: str, out_dir: str):
             matched.alias("matched"),
         ).persist()
         enriched.write.mode("overwrite").parquet(f"{out_dir}/left/{BATCH}={batch_id}")
-        enriched.filter("matched").drop("matched").write.mode("overwrite").parquet(f"{out_dir}/inner/{BATCH}={batch_id}")
+        inner = enriched.filter("matched").drop("matched")
+        inner.write.mode("overwrite").parquet(f"{out_dir}/inner/{BATCH}={batch_id}")
         enriched.unpersist()
 
     return write
