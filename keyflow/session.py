@@ -12,8 +12,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Uses the context's checkpoint directory, else ``spark.checkpoint.dir`` from
-    the session configuration. Only when neither is set (a local session, as in
-    tests) does it create a private temporary folder and register it.
+    the session configuration. Only when neither is set and the session is
+    local (as in tests) does it create a private temporary folder and
+    register it; a cluster session without the setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +22,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to shared storage: "
+                "stored tables and stream checkpoints must be visible to every executor"
+            )
         configured = tempfile.mkdtemp(prefix="keyflow-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
