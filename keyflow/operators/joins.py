@@ -57,10 +57,54 @@ def lookup_join(
     how: str = "left",
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join events to a table on ``key`` (inner or left), broadcasting a small table."""
+    """Join events to a table on ``key`` (inner or left).
+
+    A table under ``max_broadcast_bytes`` is broadcast; a larger one is
+    joined with :func:`salted_join`, so hot event keys do not pile into one
+    task.
+    """
     kept, small = shareable(table, max_broadcast_bytes)
-    side = F.broadcast(kept) if small else kept
-    return events.join(side, on=key, how=how)
+    if small:
+        return events.join(F.broadcast(kept), on=key, how=how)
+    return salted_join(events, kept, key, how)
+
+
+# Share of event rows that makes a key hot; at most 1 / HOT_SHARE keys qualify.
+HOT_SHARE = 0.001
+
+
+def salted_join(
+    events: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    salts: int | None = None,
+    hot_share: float = HOT_SHARE,
+) -> DataFrame:
+    """Shuffle join on ``key`` that splits hot event keys over ``salts`` tasks.
+
+    Hot keys are those holding at least ``hot_share`` of the event rows, so
+    there are at most ``1 / hot_share`` of them and their list is small by
+    construction. Their events get a salt from a hash of the whole row; their
+    table rows (one per key) are repeated once per salt. Other keys keep salt
+    0, so the table grows only by the hot keys' rows.
+    """
+    spark = events.sparkSession
+    n = salts or max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    counts = events.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    hot_rows = counts.filter(F.col("_n") >= F.greatest(F.lit(1), total * F.lit(hot_share))).select(key)
+    hot = [r[key] for r in hot_rows.collect() if r[key] is not None]
+    if not hot:
+        return events.join(table, on=key, how=how)
+    is_hot = F.col(key).isin(hot)
+    salted_events = events.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(n))).otherwise(0)
+    )
+    salted_table = table.withColumn(
+        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
+    )
+    return salted_events.join(salted_table, on=[key, "_salt"], how=how).drop("_salt")
 
 
 def point_in_time(

@@ -133,3 +133,20 @@ def test_enrichment_final_and_point_in_time(spark):
     assert {r.user_key for r in profiles.deleted_users(spark, folder).collect()} == {"robert", "alice"}
     unmatched = {r.user_key: r.ever_profiled for r in enrichment.unmatched_purchase_users(spark, folder).collect()}
     assert unmatched == {"bob": False, "robert": True, "alice": True}
+
+
+def test_salted_lookup_join_equals_broadcast(spark):
+    """Past the broadcast bound, the salted shuffle join gives the same rows."""
+    from pyspark.sql import functions as F
+
+    from keyflow.operators.joins import lookup_join
+    from tests.conftest import data_dir, spark_rows
+
+    tables = data_dir("sf0.01")
+    buys = enrichment.purchases(spark, tables).select("topic_partition", "record_offset", "user_key")
+    table = profiles.current_profiles(profiles.changes(spark, tables, once=False)).select("user_key", "profile")
+    shared = lookup_join(buys, table, "user_key", "left")
+    salted = lookup_join(buys, table, "user_key", "left", max_broadcast_bytes=0)
+    assert spark_rows(salted) == spark_rows(shared)
+    inner = lookup_join(buys, table, "user_key", "inner", max_broadcast_bytes=0)
+    assert spark_rows(inner) == spark_rows(shared.filter(F.col("profile").isNotNull()))
