@@ -170,10 +170,26 @@ def word_count_incremental(
     their counts into the stored table by word. Copies share producer time,
     so they fall in one run and still count once.
     """
+    return successive_word_counts(spark, tables_dir, [cutoff])
+
+
+def successive_word_counts(spark: SparkSession, tables_dir: str, cutoffs: list[str]) -> DataFrame:
+    """Word counts built by one run per producer-time slice, each merged into the store.
+
+    The slices are: before ``cutoffs[0]``, then between successive cutoffs,
+    then from the last cutoff on. Each run reads only its slice.
+    """
     store = TableStore(work_dir(spark, "word_count_incremental"))
     src = lines(spark, tables_dir)
-    store.write(word_counts(produced_before(src, cutoff)), "word_counts", 1)
-    return merge_word_counts(spark, store, word_counts(produced_from(src, cutoff)), 1)
+    store.write(word_counts(produced_before(src, cutoffs[0])), "word_counts", 1)
+    bounds = list(cutoffs[1:]) + [None]
+    result = None
+    for version, (start, end) in enumerate(zip(cutoffs, bounds), start=1):
+        slice_ = produced_from(src, start)
+        if end is not None:
+            slice_ = produced_before(slice_, end)
+        result = merge_word_counts(spark, store, word_counts(slice_), version)
+    return result
 
 
 def merge_word_counts(spark: SparkSession, store: TableStore, delta: DataFrame, version: int) -> DataFrame:

@@ -73,3 +73,9 @@ def test_update_records_end_at_final_counts(spark):
         want = {r[key]: r["count"] for r in final.collect()}
         want = {k: v for k, v in want.items() if v or k in got}
         assert got == want
+
+
+def test_three_successive_runs_equal_one(spark):
+    tables = data_dir("odd")
+    runs = words.successive_word_counts(spark, tables, ["2026-03-08T00:00:00Z", "2026-03-20T12:00:00Z"])
+    assert sorted(runs.collect()) == sorted(words.word_counts(words.lines(spark, tables)).collect())
