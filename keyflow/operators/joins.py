@@ -98,8 +98,9 @@ def salted_join(
     if not hot:
         return events.join(table, on=key, how=how)
     is_hot = F.col(key).isin(hot)
+    hashable = [F.col(f.name) for f in events.schema.fields if not isinstance(f.dataType, T.MapType)]
     salted_events = events.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(n))).otherwise(0)
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*hashable), F.lit(n))).otherwise(0)
     )
     salted_table = table.withColumn(
         "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
