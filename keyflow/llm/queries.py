@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import mixing, simhash, token_files, warc
+from keyflow.llm import decontamination, mixing, simhash, token_files, toxicity, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,17 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids to files and report them as read back."""
     return token_files.token_files(_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels that are not held out."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    scored = toxicity.toxicity(docs, labels.filter(~toxicity.held_out()))
+    return scored.select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain items of the benchmark, word for word or reworded."""
+    return decontamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
