@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import decontamination, mixing, simhash, token_files, toxicity, warc
+from keyflow.llm import chat, decontamination, mixing, neighbours, simhash, token_files, toxicity, urls, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,19 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain items of the benchmark, word for word or reworded."""
     return decontamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all vectors."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 50 = 0"), 5)
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on the URL of every page, by rules and by the links between hosts."""
+    return urls.judge_urls(_table(spark, tables_dir, "pages"))
+
+
+def conversation_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered for training."""
+    return chat.format_chats(_table(spark, tables_dir, "conversations"))
