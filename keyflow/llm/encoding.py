@@ -10,11 +10,11 @@ have been encoded before.
 from __future__ import annotations
 
 import os
+import struct
+from functools import lru_cache
 
-import numpy as np
-
-#: Distinct chunks that one task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Distinct chunks that one worker process remembers.
+REMEMBERED = 800_000
 
 
 def load_vocabulary(path: str | None = None) -> str:
@@ -57,14 +57,16 @@ class ChunkEncoder:
         self._remembered = remembered
 
     def learn(self, parts: set[str]) -> None:
+        """Encode the chunks that are not known yet."""
+        if len(self._ids) + len(parts) > self._remembered:
+            # Frequent words turn up early, so the later half is the rarer one.
+            for part in list(self._ids)[self._remembered // 2 :]:
+                del self._ids[part]
         new = [p for p in parts if p not in self._ids]
-        if len(self._ids) + len(new) > self._remembered:
-            self._ids.clear()
-            new = list(parts)
         for start in range(0, len(new), 10_000):
             block = new[start : start + 10_000]
             for part, encoded in zip(block, self._tokenizer.encode_batch_fast(block, add_special_tokens=False)):
-                self._ids[part] = np.array(encoded.ids, "<u4").tobytes()
+                self._ids[part] = struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
@@ -77,3 +79,9 @@ class ChunkEncoder:
 
     def count(self, text: str) -> int:
         return len(self.encode(text)) // 4
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> ChunkEncoder:
+    """The encoder of this worker process, which keeps what earlier tasks encoded."""
+    return ChunkEncoder(vocabulary)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.encoding import ChunkEncoder, chunks, load_vocabulary
+from keyflow.llm.encoding import ChunkEncoder, chunks, load_vocabulary, worker_encoder
 
 #: Characters that a leaf holds at least, and at which an edited one is split again.
 LEAF, GROWN = 256, 2048
@@ -143,7 +143,7 @@ def token_trees(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     vocabulary, schema = vocabulary or load_vocabulary(), pa.schema(_fields())
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(vocabulary)
+        encoder = worker_encoder(vocabulary)
 
         def rows() -> Iterator[tuple]:
             for batch in batches:
@@ -168,7 +168,7 @@ def edit_trees(trees: DataFrame, vocabulary: str | None = None) -> DataFrame:
     schema = pa.schema([*_fields(), ("tokens_before", pa.int64()), ("encoded_chars", pa.int64())])
 
     def change(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(vocabulary)
+        encoder = worker_encoder(vocabulary)
 
         def rows() -> Iterator[tuple]:
             for batch in batches:

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.encoding import ChunkEncoder, load_vocabulary
+from keyflow.llm.encoding import load_vocabulary, worker_encoder
 from keyflow.llm.files import create, one_task_each, open_random
 from keyflow.operators.store import stored
 from keyflow.session import work_dir
@@ -88,7 +88,7 @@ def write_token_files(
     hold ascending ranges of ids, equal ids together.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pack = ChunkEncoder(vocabulary), zstandard.ZstdCompressor(level=1)
+        encoder, pack = worker_encoder(vocabulary), zstandard.ZstdCompressor(level=1)
         end = struct.pack("<I", end_id)
         entries, documents, tokens, out, uri = [], [], 0, None, None
         for batch in batches:
