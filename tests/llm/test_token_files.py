@@ -15,24 +15,21 @@ from keyflow.llm.files import open_stream
 from keyflow.llm.token_files import TokenFile, read_token_files, token_files, write_token_files
 
 ODD_TEXTS = ["", None, " ", "a  b\n\n c \n d\t e", "x" * 5000, "don't <|endoftext|> stop", "naïve  çà 123 45", "a b " * 3000]
+WHOLE = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+WHOLE.encode_special_tokens = True
+FORGETFUL = ChunkEncoder(load_vocabulary(), 50)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def whole():
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+    return lambda text: WHOLE.encode(text or "", add_special_tokens=False).ids
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=" \n\t\r  \x85\x1cab'sé1!<|中", max_size=40))
 def test_chunks_encode_like_the_whole_text(text):
-    tokenizer = test_chunks_encode_like_the_whole_text.__dict__.setdefault(
-        "tokenizer", Tokenizer.from_str(load_vocabulary())
-    )
-    encoder = test_chunks_encode_like_the_whole_text.__dict__.setdefault("encoder", ChunkEncoder(load_vocabulary(), 50))
     assert "".join(chunks(text)) == text
-    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(FORGETFUL.encode(text), "<u4").tolist() == WHOLE.encode(text, add_special_tokens=False).ids
 
 
 def test_documents_come_back_in_order(spark, whole):
