@@ -10,7 +10,8 @@ text scores as its most toxic passage, so length does not dilute an insult.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,7 +44,8 @@ def subwords(word: str) -> list[int]:
 
 def _inside(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Positions of the runs that begin at ``starts``, one run after another."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    shift = (starts - (np.cumsum(sizes) - sizes)).astype(np.int32)
+    return np.repeat(shift, sizes) + np.arange(sizes.sum(), dtype=np.int32)
 
 
 @dataclass
@@ -59,9 +61,13 @@ class Model:
         return self.vectors @ (self.weights[:, 1] - self.weights[:, 0])
 
 
-def _grouped(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.array([len(x) for x in lists], np.int64)
-    return np.fromiter((v for x in lists for v in x), np.int64, int(lengths.sum())), lengths
+def _grouped(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the lists in one array, and the lists' lengths; holds one list at a time."""
+    values, lengths = array("i"), array("i")
+    for numbers in lists:
+        values.extend(numbers)
+        lengths.append(len(numbers))
+    return np.frombuffer(values, np.int32) if values else np.zeros(0, np.int32), np.array(lengths, np.int64)
 
 
 def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -89,29 +95,28 @@ def train(texts: list[str | None], toxic: list[int], rate: float, turns: int = 4
         model.vectors[:] = 0
         model.bias = np.array([np.log(1 - rate), np.log(rate)])
         return model
-    split = [(t or "").split() for t in texts]
     number: dict[str, int] = {}
-    distinct = [[number.setdefault(w, len(number)) for w in set(t)] for t in split]
-    grams, gram_counts = _grouped([subwords(w) for w in number])
+    words, counts = _grouped([number.setdefault(w, len(number)) for w in (t or "").split()] for t in texts)
+    grams, gram_counts = _grouped(subwords(w) for w in number)
     gram_starts = np.cumsum(gram_counts) - gram_counts
     # Texts per n-gram: those of the words that hold it.
-    texts_of = np.bincount(np.fromiter((w for t in distinct for w in t), np.int64), minlength=len(number))
+    text_at = np.repeat(np.arange(len(texts)), counts)
+    texts_of = np.bincount(np.unique(text_at * len(number) + words) % max(1, len(number)), minlength=len(number))
     common = np.bincount(grams, np.repeat(texts_of, gram_counts), BUCKETS) >= LEAST_TEXTS
     # A text without words has one empty passage.
-    passages = [[t[i : i + PASSAGE] for i in range(0, max(1, len(t)), PASSAGE)] for t in split]
-    words, known = _grouped([[number[w] for w in p] for t in passages for p in t])
-    lengths = np.array([max(1, len(p)) for t in passages for p in t])
-    starts = np.cumsum(known) - known
-    per_text = np.array([len(t) for t in passages])
+    per_text = np.maximum(1, -(-counts // PASSAGE))
     text_of = np.repeat(np.arange(len(texts)), per_text)
     first = np.cumsum(per_text) - per_text
+    known = np.clip(counts[text_of] - (np.arange(len(text_of)) - first[text_of]) * PASSAGE, 0, PASSAGE)
+    lengths = np.maximum(1, known)
+    starts = np.cumsum(known) - known
     balance = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (len(labels) - labels.sum()))
     moving = np.zeros_like(model.vectors)
     for turn in range(turns):
         if turn == 0:
             chosen, share = np.arange(len(text_of)), 1 / per_text[text_of]
         else:
-            gram_margin = model.gram_margins()
+            gram_margin = model.gram_margins().astype(np.float32)
             word_margin = np.add.reduceat(gram_margin[grams], gram_starts) / gram_counts
             passage = _sums(word_margin[words], known) / lengths
             at_best = np.flatnonzero(passage == np.maximum.reduceat(passage, first)[text_of])
