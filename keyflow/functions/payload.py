@@ -19,10 +19,26 @@ from pyspark.sql import functions as F
 from keyflow.functions.instants import parse_instant_millis
 
 
+# Follows the payload within one array; it is missing there when the payload does not end where it should.
+END = "end of payload"
+
+
 def parse_payload(payload: Column) -> Column:
-    """VARIANT of the payload when it is a JSON object; null otherwise."""
-    v = F.try_parse_json(payload)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """VARIANT of the payload when it is exactly one JSON object; null otherwise.
+
+    The JSON reader stops after the first value, so the payload is read as the
+    first of two array elements: text after the object leaves no second one.
+    A payload that repeats a field name is not a valid object.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END}"]')))
+
+    def whole_object(pair: Column) -> Column:
+        v = F.try_variant_get(pair, "$[0]", "variant")
+        ends = F.try_variant_get(pair, "$[1]", "string") == END
+        return F.when(F.schema_of_variant(v).startswith("OBJECT") & ends, v)
+
+    # Through an array of one, so that the text is parsed once for all three uses.
+    return F.get(F.transform(F.array(pair), whole_object), F.lit(0))
 
 
 def field(v: Column, name: str) -> Column:
@@ -37,12 +53,15 @@ def has_field(v: Column, name: str) -> Column:
 def coerce_amount(v: Column) -> Column:
     """The ``amount`` field as a 64-bit integer, with lenient coercion.
 
-    Reading the field as a decimal accepts integers, fractions, booleans and
-    numeric text; the cast to long truncates toward zero. Anything else
-    (JSON null, other text, objects, out-of-range numbers) becomes 0.
+    Numbers and booleans convert directly, dropping any fraction. Of numeric text
+    the integer digits count; text with an exponent is read as a double first.
+    Anything else (JSON null, other text, objects, out-of-range numbers) becomes 0.
     """
-    as_decimal = F.try_variant_get(v, "$.amount", "decimal(38,9)")
-    return F.coalesce(as_decimal.try_cast("long"), F.lit(0).cast("long"))
+    text = F.when(is_json_string(v, "amount"), F.trim(F.try_variant_get(v, "$.amount", "string")))
+    digits = F.regexp_extract(text, r"\A([+-]?\d+)(?:\.\d*)?\z", 1)
+    scientific = F.when(text.rlike(r"\A[+-]?(\d+\.?\d*|\.\d+)[eE][+-]?\d+\z"), text.try_cast("double"))
+    number = F.when(text.isNull(), F.try_variant_get(v, "$.amount", "long"))
+    return F.coalesce(number, digits.try_cast("long"), scientific.try_cast("long"), F.lit(0).cast("long"))
 
 
 def is_json_string(v: Column, name: str) -> Column:

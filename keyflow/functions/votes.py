@@ -33,7 +33,7 @@ def is_valid_vote(line: Column, allowed: list[str] = ALLOWED_COLOURS) -> Column:
 
 def vote_reject_reason(line: Column) -> Column:
     """``null_line``, ``missing_field`` or null for a line that parses."""
-    kept = F.regexp_replace(line, ",+$", "")
+    kept = F.regexp_replace(line, r",+\z", "")
     fields = F.when(kept == "", F.lit(0)).otherwise(F.size(F.split(kept, ",")))
     return F.when(line.isNull(), F.lit("null_line")).when(
         line.contains(",") & (fields < 2), F.lit("missing_field")

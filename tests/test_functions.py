@@ -14,7 +14,6 @@ from keyflow.functions.payload import coerce_amount, has_field, parse_payload, p
 from keyflow.functions.text import tokenize, with_tokens
 from keyflow.functions.votes import is_valid_vote, vote_colour, vote_reject_reason, vote_user
 
-# Made-up lines covering the token rules.
 TOKEN_CASES = [
     ("Hi there!", ["hi", "there"]),
     (" lead", ["", "lead"]),
@@ -22,7 +21,7 @@ TOKEN_CASES = [
     ("!!!", []),
     ("don't a_b 4.5", ["don", "t", "a_b", "4", "5"]),
     ("Café olé", ["caf", "ol"]),
-    ("RIVER river River", ["river", "river", "river"]),
+    ("Moss; MOSS-moss", ["moss", "moss", "moss"]),
     ("İstanbul", ["i", "stanbul"]),
     ("Kelvin\r\n", ["kelvin"]),
     ("tab\tsep,,comma", ["tab", "sep", "comma"]),
@@ -66,13 +65,13 @@ INSTANTS = [
 def test_instants_ignore_session_zone(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        texts = [t for t, _ in INSTANTS] + ["2020-01-01 10:00:00", "2020-01-01", "soon", "2020-02-30T00:00:00Z", None]
+        texts = [t for t, _ in INSTANTS] + ["2020-01-01 10:00:00", "2020-01-01", "soon", "2020-02-30T00:00:00Z", "2020-01-01T10:00:00Z\n", None]
         df = spark.createDataFrame([(t,) for t in texts], "t string")
         rows = df.select("t", format_instant_millis(parse_instant_millis(F.col("t"))).alias("f")).collect()
         got = {r.t: r.f for r in rows}
         for text, want in INSTANTS:
             assert got[text] == want
-        for bad in ["2020-01-01 10:00:00", "2020-01-01", "soon", "2020-02-30T00:00:00Z", None]:
+        for bad in ["2020-01-01 10:00:00", "2020-01-01", "soon", "2020-02-30T00:00:00Z", "2020-01-01T10:00:00Z\n", None]:
             assert got[bad] is None
         pre = df.sparkSession.createDataFrame([("1969-12-31T23:59:59.9995Z",)], "t string")
         ms = pre.select(parse_instant_millis(F.col("t")).alias("m")).first().m
@@ -81,7 +80,6 @@ def test_instants_ignore_session_zone(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-# Made-up transaction payloads covering the coercion rules.
 PAYLOADS = [
     ('{"name":"A","amount":100,"time":"2020-01-01T10:00:00Z"}', 100, True, "A"),
     ('{"amount":"57","time":"2020-01-01T10:00:00Z"}', 57, True, None),
@@ -90,6 +88,11 @@ PAYLOADS = [
     ('{"amount":true,"time":"2020-01-01T10:00:00Z"}', 1, True, None),
     ('{"amount":false,"time":"2020-01-01T10:00:00Z"}', 0, True, None),
     ('{"amount":null,"time":"2020-01-01T10:00:00Z"}', 0, True, None),
+    ('{"amount":12.9999999999,"time":"2020-01-01T10:00:00Z"}', 12, True, None),
+    ('{"amount":"12.9999999999","time":"2020-01-01T10:00:00Z"}', 12, True, None),
+    ('{"amount":"-12.9999999999","time":"2020-01-01T10:00:00Z"}', -12, True, None),
+    ('{"amount":"1.5e3","time":"2020-01-01T10:00:00Z"}', 1500, True, None),
+    ('{"amount":"99999999999999999999","time":"2020-01-01T10:00:00Z"}', 0, True, None),
     ('{"amount":"lots","time":"2020-01-01T10:00:00Z"}', 0, True, None),
     ('{"amount":2147483647,"time":"2020-01-01T10:00:00Z"}', 2147483647, True, None),
     ('{"name":7,"time":"2020-01-01T10:00:00Z"}', None, False, None),
@@ -97,7 +100,8 @@ PAYLOADS = [
 
 
 def test_payload_coercion(spark):
-    df = spark.createDataFrame([(p,) for p, *_ in PAYLOADS] + [("[1,2]",), ('{"amount": 1', ), (None,)], "p string")
+    invalid = ["[1,2]", '{"amount": 1', '{"amount": 1} trailing', '{"amount": 1}}', '{"amount": 1}]', '{"amount": 1},{}', "", None]
+    df = spark.createDataFrame([(p,) for p, *_ in PAYLOADS] + [(p,) for p in invalid], "p string")
     v = parse_payload(F.col("p"))
     rows = df.select(
         "p",
@@ -114,15 +118,15 @@ def test_payload_coercion(spark):
         assert (r.amount is not None) == has_amount
         assert r.name == name
         assert r.t == 1577872800000
-    for bad in ["[1,2]", '{"amount": 1', None]:
+    for bad in invalid:
         assert not got[bad].obj
 
 
 def test_votes(spark):
-    # Made-up console lines.
-    lines = ["steve,red", "STEVE,RED", "steve, red", "steve,yellow", "steve", "zoe,red,extra", ",red",
-             "bob,", ",", ",,", "Blue ,Blue ", "ann,Blue", None, ""]
-    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    valid = ["Orla,Green", "PIM,blue,later fields", ",blue"]
+    other = ["Orla,teal", "Orla,green ", "Orla, green", " no comma", "", "kit,\n"]
+    lacking = ["kit,", ",", ",,,"]
+    df = spark.createDataFrame([(x,) for x in [*valid, *other, *lacking, None]], "line string")
     rows = {r.line: r for r in df.select(
         "line",
         is_valid_vote(F.col("line")).alias("ok"),
@@ -130,17 +134,12 @@ def test_votes(spark):
         vote_colour(F.col("line")).alias("c"),
         vote_reject_reason(F.col("line")).alias("why"),
     ).collect()}
-    assert [x for x in lines if x is not None and rows[x].ok] == ["steve,red", "STEVE,RED", "zoe,red,extra", ",red", "ann,Blue"]
-    assert rows["STEVE,RED"].u == "steve" and rows["STEVE,RED"].c == "red"
-    assert rows[",red"].u == ""
-    assert rows[None].why == "null_line"
-    for bad in ["bob,", ",", ",,"]:
-        assert rows[bad].why == "missing_field"
-    for fine in ["steve", "steve,yellow", ",red", ""]:
-        assert rows[fine].why is None
+    assert {x for x, r in rows.items() if r.ok} == set(valid)
+    assert [(rows[x].u, rows[x].c) for x in valid] == [("orla", "green"), ("pim", "blue"), ("", "blue")]
+    assert {x: r.why for x, r in rows.items() if r.why} == {None: "null_line", **dict.fromkeys(lacking, "missing_field")}
 
 
 def test_enriched_text(spark):
-    df = spark.createDataFrame([("Oranges (3)", "First=Johnny", True), ("Mangoes (2)", None, False), ("Pens", "", True)], "p string, u string, m boolean")
+    df = spark.createDataFrame([("Desk lamp", "Name=Ines", True), ("Rope", None, False), ("Pens", "", True)], "p string, u string, m boolean")
     got = [r.e for r in df.select(enriched_text(F.col("p"), F.col("u"), F.col("m")).alias("e")).collect()]
-    assert got == ["Purchase=Oranges (3),UserInfo=[First=Johnny]", "Purchase=Mangoes (2),UserInfo=null", "Purchase=Pens,UserInfo=[]"]
+    assert got == ["Purchase=Desk lamp,UserInfo=[Name=Ines]", "Purchase=Rope,UserInfo=null", "Purchase=Pens,UserInfo=[]"]

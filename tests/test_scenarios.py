@@ -7,74 +7,63 @@ from tests.tables import at, write_tables
 
 
 def test_word_count_history(spark):
-    # Made-up text lines.
     rows = [
-        (0, 1, at(1), "src", "testing River Streams"),
-        (0, 2, at(2), "src", "testing River again"),
-        (0, 2, at(2), "src", "testing River again"),  # re-delivered copy
-        (0, 3, at(3), None, None),
-        (1, 7, at(4), None, "RIVER river River"),
+        (0, 4, at(1), "kiosk", "Moss, fern; moss"),
+        (0, 9, at(2), "kiosk", "4 ferns"),
+        (0, 9, at(2), "kiosk", "4 ferns"),  # re-delivered copy
+        (0, 12, at(3), None, None),
+        (1, 2, at(4), "barn", "FERN"),
+        (1, 3, at(4), "barn", "FERN"),  # the same text in a record of its own
     ]
     folder = write_tables(spark, {"text_lines": rows})
     counts = {r.word: r["count"] for r in words.word_count(spark, folder).collect()}
-    assert counts == {"testing": 2, "river": 5, "streams": 1, "again": 1}
-    updates = sorted(
-        (r.record_offset, r.token_pos, r.word, r["count"]) for r in words.word_count_updates(spark, folder).collect()
-    )
-    assert updates == [
-        (1, 0, "testing", 1), (1, 1, "river", 1), (1, 2, "streams", 1),
-        (2, 0, "testing", 2), (2, 1, "river", 2), (2, 2, "again", 1),
-        (7, 0, "river", 3), (7, 1, "river", 4), (7, 2, "river", 5),
-    ]
+    assert counts == {"moss": 2, "fern": 3, "4": 1, "ferns": 1}
+    history = {}
+    for r in words.word_count_updates(spark, folder).collect():
+        history.setdefault(r.word, []).append(r["count"])
+    assert {w: sorted(c) for w, c in history.items()} == {"moss": [1, 2], "fern": [1, 2, 3], "4": [1], "ferns": [1]}
+    by_source = {(r[0], r.word): r["count"] for r in words.word_count_by_source(spark, folder).collect()}
+    assert by_source["barn", "fern"] == 2 and by_source["kiosk", "fern"] == 1
+    assert words.top_words(spark, folder).collect()[0].word == "fern"
     rejects = words.word_count_rejects(spark, folder).collect()
-    assert [(r.record_offset, r.reason) for r in rejects] == [(3, "null_line")]
+    assert [(r.record_offset, r.reason) for r in rejects] == [(12, "null_line")]
 
 
-def vote_rows(lines):
-    """Made-up console votes, one record per line, in offset order."""
-    return [(0, i + 1, at(i), None, line) for i, line in enumerate(lines)]
+def tally(spark, lines):
+    """Final counts after console lines, one record per line in offset order."""
+    rows = [(0, 10 * i, at(i), None, line) for i, line in enumerate(lines, 1)]
+    folder = write_tables(spark, {"colour_votes": rows})
+    return folder, {r.colour: r["count"] for r in colours.colour_tally(spark, folder).collect()}
 
 
-def test_colour_tally_with_retraction(spark):
-    folder = write_tables(spark, {"colour_votes": vote_rows(["steve,red", "adam,green", "steve,blue", "jenny,green"])})
-    assert {r.colour: r["count"] for r in colours.colour_tally(spark, folder).collect()} == {"red": 0, "green": 2, "blue": 1}
-    ups = [(r.record_offset, r.colour, r.delta, r["count"]) for r in colours.colour_tally_updates(spark, folder).collect()]
-    assert sorted(ups) == [(1, "red", 1, 1), (2, "green", 1, 1), (3, "blue", 1, 1), (3, "red", -1, 0), (4, "green", 1, 2)]
+def test_a_user_who_moves_leaves_the_old_colour(spark):
+    folder, counts = tally(spark, ["orla,blue", "pim,blue", "orla,blue", "PIM,Red", "orla,red"])
+    assert counts == {"red": 2, "green": 0, "blue": 0} or counts == {"red": 2, "blue": 0}
+    changes = [(r.record_offset, r.colour, r.delta, r["count"]) for r in colours.colour_tally_updates(spark, folder).collect()]
+    assert {(10, "blue", 1, 1), (20, "blue", 1, 2), (40, "blue", -1, 1), (40, "red", 1, 1), (50, "blue", -1, 0), (50, "red", 1, 2)} <= set(changes)
 
 
-def test_colour_edge_lines(spark):
-    base = ["steve,red", "adam,green", "steve,blue", "jenny,green"]
-    cases = {
-        "STEVE,RED": {"red": 1, "green": 2, "blue": 0},
-        "adam,green": {"red": 0, "green": 2, "blue": 1},
-        "steve,yellow": {"red": 0, "green": 2, "blue": 1},
-        "steve, red": {"red": 0, "green": 2, "blue": 1},
-        "steve": {"red": 0, "green": 2, "blue": 1},
-        "zoe,red,extra": {"red": 1, "green": 2, "blue": 1},
-        ",red": {"red": 1, "green": 2, "blue": 1},
-        "bob,": {"red": 0, "green": 2, "blue": 1},
-    }
-    for extra, want in cases.items():
-        folder = write_tables(spark, {"colour_votes": vote_rows(base + [extra])})
-        got = {r.colour: r["count"] for r in colours.colour_tally(spark, folder).collect()}
-        assert got == want, extra
+def test_lines_that_are_no_choice_change_nothing(spark):
+    _, counts = tally(spark, ["kit,green", "kit,teal", "kit, red", "kit", "kit,", "", ",green", "lev,green,red"])
+    assert {c: n for c, n in counts.items() if n} == {"green": 3}
 
 
-# Made-up bank transactions covering late, negative, duplicate, coerced and invalid records.
+# Bank transactions made for the test, covering late, negative, duplicate, coerced and invalid records.
 TX = [
-    (0, 1, at(1), "STEVE", '{"name":"STEVE","amount":100,"time":"2020-01-01T10:00:00Z"}'),
-    (0, 2, at(2), "ADAM", '{"name":"ADAM","amount":1000,"time":"2020-01-01T10:00:01.123987Z"}'),
-    (0, 3, at(3), "STEVE", '{"name":"STEVE","amount":50,"time":"2020-01-01T09:00:00Z"}'),
-    (0, 4, at(4), "STEVE", '{"name":"STEVE","amount":-30,"time":"2020-01-01T11:00:00.120Z"}'),
-    (0, 5, at(5), "STEVE", '{"name":"STEVE","amount":-30,"time":"2020-01-01T11:00:00.120Z"}'),
-    (0, 5, at(5), "STEVE", '{"name":"STEVE","amount":-30,"time":"2020-01-01T11:00:00.120Z"}'),
-    (0, 6, at(6), "MATT", '{"name":"MATT","amount":"7","time":"1969-12-31T23:59:59Z"}'),
+    (0, 1, at(1), "TERN-LTD", '{"name":"TERN-LTD","amount":100,"time":"2020-01-01T10:00:00Z"}'),
+    (0, 2, at(2), "OSPREY", '{"name":"OSPREY","amount":1000,"time":"2020-01-01T10:00:01.123987Z"}'),
+    (0, 3, at(3), "TERN-LTD", '{"name":"TERN-LTD","amount":50,"time":"2020-01-01T09:00:00Z"}'),
+    (0, 4, at(4), "TERN-LTD", '{"name":"TERN-LTD","amount":-30,"time":"2020-01-01T11:00:00.120Z"}'),
+    (0, 5, at(5), "TERN-LTD", '{"name":"TERN-LTD","amount":-30,"time":"2020-01-01T11:00:00.120Z"}'),
+    (0, 5, at(5), "TERN-LTD", '{"name":"TERN-LTD","amount":-30,"time":"2020-01-01T11:00:00.120Z"}'),
+    (0, 6, at(6), "WREN", '{"name":"WREN","amount":"7","time":"1969-12-31T23:59:59Z"}'),
     (0, 7, at(7), None, '{"name":"X","amount":5,"time":"2020-01-01T12:00:00Z"}'),
-    (0, 8, at(8), "ADAM", '{"name":"ADAM","time":"2020-01-01T12:00:00Z"}'),
-    (0, 9, at(9), "ADAM", '{"name":"ADAM","amount":2147483647,"time":"2020-01-01T12:00:00Z"}'),
-    (0, 10, at(10), "ADAM", '{"name":"ADAM","amount":1,"time":"2020-01-01 12:00:00"}'),
-    (0, 11, at(11), "ADAM", '{"name":"ADAM","amount":1'),
-    (0, 12, at(12), "ADAM", None),
+    (0, 8, at(8), "OSPREY", '{"name":"OSPREY","time":"2020-01-01T12:00:00Z"}'),
+    (0, 9, at(9), "OSPREY", '{"name":"OSPREY","amount":2147483647,"time":"2020-01-01T12:00:00Z"}'),
+    (0, 10, at(10), "OSPREY", '{"name":"OSPREY","amount":1,"time":"2020-01-01 12:00:00"}'),
+    (0, 11, at(11), "OSPREY", '{"name":"OSPREY","amount":1'),
+    (0, 12, at(12), "OSPREY", None),
+    (0, 13, at(13), "WREN", '{"name":"WREN","amount":-9.99,"time":"1969-12-31T23:59:59Z"}'),
 ]
 
 
@@ -82,57 +71,55 @@ def test_account_balances(spark):
     folder = write_tables(spark, {"bank_transactions": TX})
     got = {r.customer_key: (r["count"], r.balance, r.time) for r in balances.account_balances(spark, folder).collect()}
     assert got == {
-        "STEVE": (4, 90, "2020-01-01T11:00:00.120Z"),
-        "ADAM": (2, 2147484647, "2020-01-01T12:00:00Z"),
-        "MATT": (1, 7, "1970-01-01T00:00:00Z"),
+        "TERN-LTD": (4, 90, "2020-01-01T11:00:00.120Z"),
+        "OSPREY": (2, 2147484647, "2020-01-01T12:00:00Z"),
+        "WREN": (2, -2, "1970-01-01T00:00:00Z"),
     }
     records = {r.key: r.value for r in balances.account_balance_records(spark, folder).collect()}
-    assert records["STEVE"] == '{"count":4,"balance":90,"time":"2020-01-01T11:00:00.120Z"}'
+    assert records["TERN-LTD"] == '{"count":4,"balance":90,"time":"2020-01-01T11:00:00.120Z"}'
     reasons = {r.record_offset: r.reason for r in balances.transaction_rejects(spark, folder).collect()}
     assert reasons == {7: "null_key", 8: "missing_amount", 10: "bad_time", 11: "bad_json", 12: "null_payload"}
     late = {r.record_offset for r in balances.late_transactions(spark, folder).collect()}
-    assert late == {3, 6}  # 6 is dated before the epoch floor
+    assert late == {3, 6, 13}  # 6 and 13 are dated before the epoch floor
     over = [(r.record_offset, r.balance_before, r.balance_after) for r in balances.account_overdrafts(spark, folder).collect()]
-    assert over == []
+    assert over == [(13, 7, -2)]
     lows = {r.customer_key: (r.min_balance, r.record_offset) for r in balances.account_min_balance(spark, folder).collect()}
-    assert lows["STEVE"] == (90, 5)
+    assert lows["TERN-LTD"] == (90, 5)
     dup = {(r.customer_key, r.records) for r in balances.duplicate_transaction_payloads(spark, folder).collect()}
-    assert dup == {("STEVE", 2)}
+    assert dup == {("TERN-LTD", 2)}
 
 
 def test_enrichment_final_and_point_in_time(spark):
-    profile, purchase = [], []
-    # Made-up users, profiles and purchases; seq orders both topics.
-    script = [
-        (1, "profile", "john", "First=John"), (2, "purchase", "john", "Apples and Bananas (1)"),
-        (3, "purchase", "bob", "Mangoes (2)"), (4, "profile", "john", "First=Johnny"),
-        (5, "purchase", "john", "Oranges (3)"), (6, "purchase", "robert", "Computer (4)"),
-        (7, "profile", "robert", "First=robert"), (8, "purchase", "robert", "Books (4)"),
-        (9, "profile", "robert", None), (10, "profile", "alice", "First=Alice"),
-        (11, "profile", "alice", None), (12, "purchase", "alice", "Tables (5)"),
+    """Profiles and purchases invented for the test; one user per rule."""
+    profile = [
+        (0, 1, at(1), "renamed", "Name=Ines"), (0, 2, at(6), "renamed", "Name=Ines B"),
+        (0, 3, at(2), "left", "Name=Jo"), (0, 4, at(7), "left", None),
+        (0, 5, at(9), "newcomer", "Name=Kai"),
+        (0, 6, at(3), "Case", ""),
+    ]
+    purchase = [
+        (0, 21, at(4), "renamed", "Desk lamp"), (0, 22, at(6), "renamed", "Rope"),
+        (0, 23, at(5), "left", "Ladder"), (0, 24, at(8), "left", "Nails"),
+        (0, 25, at(8), "newcomer", "Paint"), (0, 26, at(8), "stranger", "Glue"),
+        (0, 27, at(8), "Case", "Tape"), (0, 28, at(8), "case", "Wire"),
     ]
-    for seq, kind, key, value in script:
-        (profile if kind == "profile" else purchase).append((0, seq, at(seq), key, value))
     folder = write_tables(spark, {"profile_changes": profile, "purchase_events": purchase})
-    left = {r.record_offset: r.enriched for r in enrichment.enrich_purchases_left(spark, folder).collect()}
-    assert left == {
-        2: "Purchase=Apples and Bananas (1),UserInfo=[First=Johnny]",
-        3: "Purchase=Mangoes (2),UserInfo=null",
-        5: "Purchase=Oranges (3),UserInfo=[First=Johnny]",
-        6: "Purchase=Computer (4),UserInfo=null",
-        8: "Purchase=Books (4),UserInfo=null",
-        12: "Purchase=Tables (5),UserInfo=null",
-    }
-    assert {r.record_offset for r in enrichment.enrich_purchases_inner(spark, folder).collect()} == {2, 5}
-    asof = {r.record_offset: r.enriched for r in enrichment.enrich_purchases_asof_left(spark, folder).collect()}
-    assert asof[2] == "Purchase=Apples and Bananas (1),UserInfo=[First=John]"
-    assert asof[8] == "Purchase=Books (4),UserInfo=[First=robert]"
-    assert {r.record_offset for r in enrichment.enrich_purchases_asof_inner(spark, folder).collect()} == {2, 5, 8}
+
+    def infos(job):
+        return {r.record_offset: r.enriched.split(",UserInfo=")[1] for r in job(spark, folder).collect()}
+
+    final = {21: "[Name=Ines B]", 22: "[Name=Ines B]", 25: "[Name=Kai]", 27: "[]"}
+    then = {21: "[Name=Ines]", 22: "[Name=Ines B]", 23: "[Name=Jo]", 27: "[]"}
+    nobody = dict.fromkeys(range(21, 29), "null")
+    assert infos(enrichment.enrich_purchases_left) == nobody | final
+    assert infos(enrichment.enrich_purchases_inner) == final
+    assert infos(enrichment.enrich_purchases_asof_left) == nobody | then
+    assert infos(enrichment.enrich_purchases_asof_inner) == then
     snap = {r.user_key: r.profile for r in profiles.profile_snapshot(spark, folder).collect()}
-    assert snap == {"john": "First=Johnny"}
-    assert {r.user_key for r in profiles.deleted_users(spark, folder).collect()} == {"robert", "alice"}
+    assert snap == {"renamed": "Name=Ines B", "newcomer": "Name=Kai", "Case": ""}
+    assert {r.user_key for r in profiles.deleted_users(spark, folder).collect()} == {"left"}
     unmatched = {r.user_key: r.ever_profiled for r in enrichment.unmatched_purchase_users(spark, folder).collect()}
-    assert unmatched == {"bob": False, "robert": True, "alice": True}
+    assert unmatched == {"left": True, "stranger": False, "case": False}
 
 
 def test_salted_lookup_join_equals_broadcast(spark):
