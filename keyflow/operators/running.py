@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.store import stored
 from keyflow.operators.store import stored
 
 CHUNK = "_chunk"

@@ -4,23 +4,42 @@ Incremental jobs keep their state as versioned Parquet tables: a run reads
 version ``n`` and writes version ``n + 1`` beside it, so a failed run leaves
 the previous version intact. Streaming jobs write each micro-batch's changed
 rows to a folder named by the batch id; a retried batch overwrites its own
-folder, so it never lands twice, and readers take each key's row from the
-latest batch.
+folder, so it never lands twice, and readers take each key's latest row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.session import work_dir
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _numbered_tables(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the completely written tables ``<folder>/<prefix><number>``."""
+    fs, pattern = _file_system(spark, f"{folder}/{prefix}*/_SUCCESS")
+    return sorted(int(f.getPath().getParent().getName()[len(prefix):]) for f in fs.globStatus(pattern) or [])
+
 
 class TableStore:
-    """Versioned tables under one root folder."""
+    """Versioned tables under one root folder.
+
+    A version counts once it is completely written; the current one is the
+    highest of these.
+    """
 
     def __init__(self, root: str) -> None:
         self.root = root.rstrip("/")
+        self._written: set[tuple[str, int]] = set()
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}"
@@ -28,44 +47,127 @@ class TableStore:
     def write(self, df: DataFrame, name: str, version: int) -> str:
         target = self.path(name, version)
         df.write.mode("overwrite").parquet(target)
+        self._written.add((name, version))
         return target
 
-    def read(self, spark: SparkSession, name: str, version: int) -> DataFrame:
-        return spark.read.parquet(self.path(name, version))
+    def read(self, spark: SparkSession, name: str, version: int | None = None) -> DataFrame:
+        """The given version of a table, by default the current one."""
+        return spark.read.parquet(self.path(name, version or self.current(spark, name)))
+
+    def current(self, spark: SparkSession, name: str) -> int:
+        """The current version of a table; 0 when it has none."""
+        return max(_numbered_tables(spark, f"{self.root}/{name}", "v"), default=0)
+
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as the version that replaces the current one; returns it as read back."""
+        spark = df.sparkSession
+        return spark.read.parquet(self.write(df, name, self.current(spark, name) + 1))
+
+    def drop_older(self, spark: SparkSession, name: str, version: int) -> None:
+        """Delete the versions before ``version`` that this object wrote."""
+        for old in [w for w in self._written if w[0] == name and w[1] < version]:
+            _delete(spark, self.path(*old))
+            self._written.remove(old)
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+_scratch: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch", default=None)
+
+
+def stored(df: DataFrame, job: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``df`` as a table under the session's checkpoint folder and read it back.
 
     Cuts the lineage: later reads see exactly the rows written, however
     often they are read, and a lost executor costs a re-read instead of a
-    re-computation.
+    re-computation. ``spark`` is the session that reads the table, by default
+    that of ``df``.
     """
-    from keyflow.session import work_dir
-
-    target = f"{work_dir(df.sparkSession, job)}/data"
+    spark = spark or df.sparkSession
+    target = f"{work_dir(spark, job)}/data"
     df.write.mode("errorifexists").parquet(target)
-    return df.sparkSession.read.parquet(target)
+    tables = _scratch.get()
+    if tables is not None:
+        tables.append((spark, target))
+    return spark.read.parquet(target)
 
 
-BATCH = "batch_id"
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Delete the tables that :func:`stored` writes inside this block when it ends.
+
+    For jobs that write their result before the block ends.
+    """
+    token = _scratch.set([])
+    try:
+        yield
+    finally:
+        tables = _scratch.get()
+        _scratch.reset(token)
+        for spark, path in tables:
+            _delete(spark, path)
+
 
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath, True)
 
-def upsert_batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each batch's changed rows under its id."""
-    root = path.rstrip("/")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
+BATCH = "batch_id"
 
-    return write
 
+class UpsertTable:
+    """A table kept current by the changed rows of numbered batches.
+
+    ``changes/batch_id=N`` holds the rows of batch ``N``. A key's current row
+    is the greatest by the ``order`` columns, by default that of the latest
+    batch. Every ``compact_every`` batches the finished ones are merged into
+    ``merged/through=N``, so a read scans that table and the batches after it.
+    Batches merged before the last merge are deleted if this object wrote
+    them; those of earlier runs stay, unread.
+    """
 
-def read_upserts(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """Current table of an upsert sink: each key's row from its latest batch."""
-    rows = spark.read.parquet(path)
-    others = [c for c in rows.columns if c not in (*key, BATCH)]
-    last = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in others]))
-    return rows.groupBy(*key).agg(last.alias("_l")).select(
-        *key, *[F.col(f"_l.{c}").alias(c) for c in others]
-    )
+    def __init__(self, path: str, key: list[str], order: list[str] | None = None, compact_every: int = 50) -> None:
+        self.path = path.rstrip("/")
+        self.key = key
+        self.order = order or [BATCH]
+        self.compact_every = compact_every
+        self._written: list[int] = []
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the changed rows of a batch; all earlier batches must be finished."""
+        if batch_id and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch_id - 1)
+        batch.write.mode("overwrite").parquet(self._changes(batch_id))
+        self._written.append(batch_id)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """Each key's current row, or that before batch ``before``; None when no batch is stored."""
+        merged = [n for n in _numbered_tables(spark, f"{self.path}/merged", "through=") if before is None or n < before]
+        fs, changes = _file_system(spark, f"{self.path}/changes")
+        if not fs.exists(changes):
+            return None
+        rows = spark.read.parquet(f"{self.path}/changes")
+        if before is not None:
+            rows = rows.filter(F.col(BATCH) < before)
+        if merged:
+            base = spark.read.parquet(self._merged(merged[-1])).withColumn(BATCH, F.lit(merged[-1]))
+            rows = rows.filter(F.col(BATCH) > merged[-1]).unionByName(base)
+        others = [c for c in rows.columns if c not in (*self.key, *self.order, BATCH)]
+        last = F.max(F.struct(*self.order, *others))
+        carried = [c for c in (*self.order, *others) if c != BATCH]
+        return rows.groupBy(*self.key).agg(last.alias("_last")).select(
+            *self.key, *[F.col(f"_last.{c}").alias(c) for c in carried]
+        )
+
+    def compact(self, spark: SparkSession, through: int) -> None:
+        """Merge the batches up to ``through`` into one table."""
+        earlier = max(_numbered_tables(spark, f"{self.path}/merged", "through="), default=-1)
+        self.read(spark, before=through + 1).write.mode("overwrite").parquet(self._merged(through))
+        for batch_id in [n for n in self._written if n <= earlier]:
+            _delete(spark, self._changes(batch_id))
+            self._written.remove(batch_id)
+
+    def _changes(self, batch_id: int) -> str:
+        return f"{self.path}/changes/{BATCH}={batch_id}"
+
+    def _merged(self, through: int) -> str:
+        return f"{self.path}/merged/through={through}"

@@ -109,7 +109,8 @@ def colour_tally_as_of(spark: SparkSession, tables_dir: str, cutoff: str = CUTOF
 def colour_tally_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tally encoded for a compacted topic: colour key, 8-byte count value."""
     t = tally(choices_of(votes(spark, tables_dir), once=False))
-    return t.select(F.col("colour").alias("key"), encode_long(F.col("count")).alias("value"))
+    records = t.select(F.col("colour").alias("key"), encode_long(F.col("count")).alias("value"))
+    return TableStore(work_dir(spark, "colour_tally_records")).replace(records, "colour_tally_records")
 
 
 def tally_updates(choices: DataFrame) -> DataFrame:
@@ -164,13 +165,26 @@ def merge_choices(spark: SparkSession, store: TableStore, new_choices: DataFrame
     users = store.read(spark, "user_colours", version)
     counts = store.read(spark, "colour_tally", version)
     latest = current_colours(new_choices)
+    merged_tally = add_counts(counts, moves(latest, users), new_choices)
+    merged_users = current_colours(users.unionByName(latest))
+    store.write(merged_users, "user_colours", version + 1)
+    store.write(merged_tally, "colour_tally", version + 1)
+    return store.read(spark, "colour_tally", version + 1)
+
+
+def moves(latest: DataFrame, users: DataFrame) -> DataFrame:
+    """(colour, count) changes of the tally when ``latest`` choices meet the stored ones.
+
+    A user whose choice is later than the stored one, and another colour,
+    takes 1 from the old colour and gives 1 to the new.
+    """
     n, s = latest.alias("n"), users.alias("s")
     joined = n.join(s, F.col("n.user") == F.col("s.user"), "left")
     newer = F.col("s.user").isNull() | (
         F.struct("n.record_offset", "n.topic_partition") > F.struct("s.record_offset", "s.topic_partition")
     )
     moved = joined.filter(newer & (F.col("s.colour").isNull() | (F.col("s.colour") != F.col("n.colour"))))
-    deltas = moved.select(
+    return moved.select(
         F.explode(
             F.filter(
                 F.array(
@@ -181,14 +195,13 @@ def merge_choices(spark: SparkSession, store: TableStore, new_choices: DataFrame
             )
         ).alias("d")
     ).select("d.colour", "d.count")
+
+
+def add_counts(counts: DataFrame, deltas: DataFrame, new_choices: DataFrame) -> DataFrame:
+    """The tally after ``deltas``; colours of ``new_choices`` that nobody holds count 0."""
     seen = new_choices.select("colour").distinct().withColumn("count", F.lit(0).cast("long"))
-    merged_tally = (
-        counts.unionByName(deltas).unionByName(seen).groupBy("colour").agg(F.sum("count").cast("long").alias("count"))
-    )
-    merged_users = current_colours(users.unionByName(latest))
-    store.write(merged_users, "user_colours", version + 1)
-    store.write(merged_tally, "colour_tally", version + 1)
-    return store.read(spark, "colour_tally", version + 1)
+    rows = counts.unionByName(deltas).unionByName(seen)
+    return rows.groupBy("colour").agg(F.sum("count").cast("long").alias("count"))
 
 
 def colour_tally_update_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ def _topic(key: str, value: str) -> T.StructType:
 TOPIC_SCHEMAS: dict[str, T.StructType] = {
     "text_lines": _topic("record_key", "line"),
     "colour_votes": _topic("record_key", "line"),
+    "season_votes": _topic("record_key", "line"),
     "bank_transactions": _topic("customer_key", "payload"),
     "profile_changes": _topic("user_key", "profile"),
     "purchase_events": _topic("user_key", "purchase"),
@@ -53,22 +54,25 @@ def read_topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
 
 def read_topic_stream(
     spark: SparkSession,
-    path: str,
+    source: str | DataFrame,
     topic: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a topic as a stream from its earliest record.
 
-    ``path`` is a folder of Parquet files that grows as the topic grows, or a
-    single Parquet file (streamed through its folder with a name filter).
+    ``source`` is a folder of Parquet files that grows as the topic grows, a
+    single Parquet file (streamed through its folder with a name filter), or
+    a streaming DataFrame of any format that has the topic's columns.
     """
+    if isinstance(source, DataFrame):
+        return source.select(*[F.col(f.name).cast(f.dataType) for f in TOPIC_SCHEMAS[topic]])
     reader = spark.readStream.schema(TOPIC_SCHEMAS[topic])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not _is_dir(spark, path):
-        folder, name = os.path.split(path.rstrip("/"))
+    if source.endswith(".parquet") and not _is_dir(spark, source):
+        folder, name = os.path.split(source.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    return reader.parquet(source)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.instants import format_instant_millis
-from keyflow.operators.store import BATCH, read_upserts
+from keyflow.operators.store import UpsertTable
 from keyflow.plans.balances import balance_json, decode, epoch_floor
 from keyflow.session import work_dir
 from keyflow.sources.topics import POSITION, read_topic_stream, topic_path
@@ -28,7 +28,11 @@ from keyflow.streaming.common import (
 )
 
 
-def _write_balances(path: str):
+def _balances(out_dir: str) -> UpsertTable:
+    return UpsertTable(f"{out_dir}/balances", ["customer_key"])
+
+
+def _write_balances(table: UpsertTable):
     def write(batch: DataFrame, batch_id: int) -> None:
         time_text = format_instant_millis(epoch_floor(F.col("time_ms")))
         out = batch.select(
@@ -38,14 +42,14 @@ def _write_balances(path: str):
             time_text.alias("time"),
             balance_json(F.col("count"), F.col("balance"), time_text).alias("value"),
         )
-        out.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+        table.write(out, batch_id)
 
     return write
 
 
 def start_account_balances(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out_dir: str,
     max_files_per_trigger: int | None = None,
     once: bool = True,
@@ -56,9 +60,10 @@ def start_account_balances(
     # Decode before de-duplicating, so the validity filter below stays above
     # the de-duplication instead of being pushed into the scan as repeated
     # JSON parsing.
-    decoded = decode(src).dropDuplicates(POSITION)
+    decoded = decode(src)
     folded = (
-        decoded.filter(F.col("reason").isNull())
+        decoded.dropDuplicates(POSITION)
+        .filter(F.col("reason").isNull())
         .groupBy("customer_key")
         .agg(
             F.count(F.lit(1)).alias("count"),
@@ -66,7 +71,15 @@ def start_account_balances(
             F.max("time_ms").alias("time_ms"),
         )
     )
-    rejects = decoded.filter(F.col("reason").isNotNull()).select(*POSITION, "customer_key", "payload", "reason")
+    # The rejects' state holds only the positions of rejected records. Here the
+    # one-element array keeps the filter out of the scan.
+    rejects = (
+        decoded.select(F.explode_outer(F.array(F.struct(*decoded.columns))).alias("record"))
+        .select("record.*")
+        .filter(F.col("reason").isNotNull())
+        .select(*POSITION, "customer_key", "payload", "reason")
+        .dropDuplicates(POSITION)
+    )
     with with_state_partitions(spark, state_partitions):
         return [
             _start_update(folded, out_dir, once),
@@ -77,7 +90,7 @@ def start_account_balances(
 def _start_update(folded: DataFrame, out_dir: str, once: bool) -> StreamingQuery:
     writer = (
         folded.writeStream.outputMode("update")
-        .foreachBatch(_write_balances(f"{out_dir}/balances"))
+        .foreachBatch(_write_balances(_balances(out_dir)))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/balances")
     )
     if once:
@@ -86,7 +99,7 @@ def _start_update(folded: DataFrame, out_dir: str, once: bool) -> StreamingQuery
 
 
 def balances_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upserts(spark, f"{out_dir}/balances", ["customer_key"]).select(
+    return _balances(out_dir).read(spark).select(
         "customer_key", "count", "balance", "time"
     )
 

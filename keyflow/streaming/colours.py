@@ -1,81 +1,57 @@
 """The continuous colour tally with retractions.
 
-Valid choices are keyed by user. A stateful function per user keeps the
-user's current choice (colour and record position) and emits signed rows:
-when a later choice moves the user, -1 for the old colour and +1 for the new
-one. A choice older than the stored one (arriving late) or a re-delivered
-copy changes nothing, so the result does not depend on batch boundaries.
-Every colour seen in a batch also emits a 0 row, so colours that everyone
-left keep their row. A streaming sum of the signed rows per colour is
-upserted by colour.
+Valid choices go to an intermediate table keyed by user, which is read back as
+a stream. Each batch is reduced to its users' latest choices, so a user who
+votes very often costs no more than any other, and these are compared with the
+stored choices: a user who moves takes 1 from the old colour and gives 1 to
+the new. A choice older than the stored one, or a re-delivered copy, changes
+nothing, so the result does not depend on batch boundaries. Each batch upserts
+the colours that are new or whose count changed, zeros included.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from keyflow.functions.votes import is_valid_vote, vote_colour, vote_user
-from keyflow.operators.store import read_upserts
+from keyflow.operators.changelog import RECORD_ORDER
+from keyflow.operators.store import UpsertTable, scratch_tables, stored
+from keyflow.plans.colours import add_counts, choices_of, current_colours, moves
 from keyflow.session import work_dir
 from keyflow.sources.topics import read_topic_stream, topic_path
-from keyflow.streaming.common import (
-    make_dirs,
-    run_to_end,
-    ship_python_state_code,
-    start_append_files,
-    start_upserts,
-    state_partitions_for,
-    use_disk_state,
-    with_state_partitions,
-)
-
-SIGNED_SCHEMA = "colour string, delta long"
+from keyflow.streaming.common import make_dirs, run_to_end, start_append_files, start_batches
+
 CHOICE_SCHEMA = "topic_partition int, record_offset long, record_ts timestamp, user string, colour string"
-CHOICE_STATE = "colour string, record_offset long, topic_partition int"
 
 
-def move_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one user's new choices to the stored choice; yield signed rows.
+def _tally(out_dir: str) -> UpsertTable:
+    return UpsertTable(f"{out_dir}/tally", ["colour"])
 
-    Only the latest choice and the set of colours seen matter, so the rows
-    are scanned chunk by chunk and never gathered in one frame.
-    """
-    best, seen = None, set()
-    for chunk in batches:
-        seen.update(chunk["colour"].unique())
-        top = chunk.sort_values(["record_offset", "topic_partition"]).iloc[-1]
-        position = (int(top["record_offset"]), int(top["topic_partition"]))
-        if best is None or position > best[0]:
-            best = (position, top["colour"])
-    if state.exists:
-        colour, offset, partition = state.get
-        current = (int(offset), int(partition))
-    else:
-        colour, current = None, None
-    out = [(c, 0) for c in sorted(seen)]
-    position, latest = best
-    if current is None or position > current:
-        if latest != colour:
-            if colour is not None:
-                out.append((colour, -1))
-            out.append((latest, 1))
-        state.update((latest, position[0], position[1]))
-    yield pd.DataFrame(out, columns=["colour", "delta"])
+
+def _write_tally(spark: SparkSession, out_dir: str):
+    users, tally = UpsertTable(f"{out_dir}/users", ["user"], RECORD_ORDER), _tally(out_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with scratch_tables():
+            choices = stored(batch, "colour_choices", spark)
+            latest = stored(current_colours(choices), "colour_choices", spark)
+            users.write(latest, batch_id)
+            deltas = moves(latest, users.read(spark, before=batch_id))
+            before = tally.read(spark, before=batch_id)
+            if before is None:
+                before = deltas.limit(0)
+            after = add_counts(before, deltas, choices)
+            tally.write(after.join(before, ["colour", "count"], "left_anti"), batch_id)
+
+    return write
 
 
 def start_colour_tally(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out_dir: str,
     max_files_per_trigger: int | None = None,
     once: bool = True,
-    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the hand-off and tally queries over the vote topic at ``source``.
 
@@ -84,38 +60,25 @@ def start_colour_tally(
     table as a stream (only committed files) and keeps the tally. With
     ``once`` the hand-off runs to the end before the tally starts.
     """
-    use_disk_state(spark)
-    ship_python_state_code()
     src = read_topic_stream(spark, source, "colour_votes", max_files_per_trigger)
-    choices = src.filter(is_valid_vote(F.col("line"))).select(
-        "topic_partition",
-        "record_offset",
-        "record_ts",
-        vote_user(F.col("line")).alias("user"),
-        vote_colour(F.col("line")).alias("colour"),
-    )
     handoff_path = f"{out_dir}/choices"
-    handoff = start_append_files(choices, handoff_path, f"{out_dir}/_checkpoints/choices", once)
+    handoff = start_append_files(
+        choices_of(src, once=False), handoff_path, f"{out_dir}/_checkpoints/choices", once
+    )
     if once:
         run_to_end(handoff)
     else:
         make_dirs(spark, handoff_path)
     handed = spark.readStream.schema(CHOICE_SCHEMA).parquet(handoff_path)
-    signed = handed.groupBy("user").applyInPandasWithState(
-        move_user, SIGNED_SCHEMA, CHOICE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    tally = signed.groupBy("colour").agg(F.sum("delta").cast("long").alias("count"))
-    with with_state_partitions(spark, state_partitions):
-        return [handoff, start_upserts(tally, f"{out_dir}/tally", f"{out_dir}/_checkpoints/tally", once)]
+    return [handoff, start_batches(handed, _write_tally(spark, out_dir), f"{out_dir}/_checkpoints/tally", once)]
 
 
 def tally_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upserts(spark, f"{out_dir}/tally", ["colour"]).select("colour", "count")
+    return _tally(out_dir).read(spark).select("colour", "count")
 
 
 def colour_tally_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the continuous tally over all available votes; return the tally."""
     out = work_dir(spark, "colour_tally_stream")
-    source = topic_path(tables_dir, "colour_votes")
-    run_to_end(*start_colour_tally(spark, source, out, state_partitions=state_partitions_for(spark, source)))
+    run_to_end(*start_colour_tally(spark, topic_path(tables_dir, "colour_votes"), out))
     return tally_table(spark, out)

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.operators.store import upsert_batch_writer
+from keyflow.operators.store import UpsertTable
 
 # Input bytes per state partition when a job sizes its state from its input.
 BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
@@ -17,18 +17,6 @@ BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def ship_python_state_code() -> None:
-    """Send this package's Python state functions to executors by value.
-
-    The stateful jobs run Python functions on executors; pickling them by
-    value means executors need only pandas and PyArrow, not this package.
-    """
-    import keyflow
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(keyflow)
-
-
 def input_bytes(spark: SparkSession, *paths: str) -> int:
     """Total size of the files under ``paths`` on the cluster file system."""
     jvm = spark.sparkContext._jvm
@@ -90,17 +78,11 @@ def use_disk_state(spark: SparkSession) -> None:
 
 
 def start_upserts(
-    df: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    once: bool = True,
-    name: str | None = None,
+    df: DataFrame, table: UpsertTable, checkpoint: str, once: bool = True, name: str | None = None
 ) -> StreamingQuery:
-    """Run an aggregating stream in update mode into an idempotent upsert sink."""
+    """Run an aggregating stream in update mode into an upsert table."""
     return _trigger(
-        df.writeStream.outputMode("update")
-        .foreachBatch(upsert_batch_writer(out_path))
-        .option("checkpointLocation", checkpoint),
+        df.writeStream.outputMode("update").foreachBatch(table.write).option("checkpointLocation", checkpoint),
         once,
         name,
     )

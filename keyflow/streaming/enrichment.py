@@ -1,145 +1,103 @@
-"""Continuous purchase enrichment against the profile changelog followed live.
-
-Purchases (copies dropped) and profile changes are merged into one stream
-keyed by user. A stateful function per user keeps the user's current
-profile; within a batch it applies records in producer-time order (a change
-at the same time goes first), so each purchase is enriched with the profile
-current when it was produced. Each batch writes the left output and its
-matched subset, the inner output, under the batch id.
+"""Continuous purchase enrichment against the profile changelog.
+
+The live form merges purchases (copies dropped) and profile changes into one
+stream. Each batch runs the point-in-time join over its purchases, its changes
+and the stored current profiles of its buyers, so a purchase gets the profile
+that was current when it was produced. One that comes late, after its user's
+profile was replaced in an earlier batch, gets the oldest profile still known.
+
+The snapshot form joins each batch to the profile table as it stands then.
+Both write the left output and its matched subset, the inner output, under the
+batch id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from keyflow.functions.enriched import enriched_text
-from keyflow.operators.changelog import snapshot
-from keyflow.operators.joins import lookup_join
-from keyflow.operators.store import BATCH
+from keyflow.operators.changelog import latest_per_key, snapshot
+from keyflow.operators.joins import lookup_join, point_in_time
+from keyflow.operators.store import BATCH, TableStore, UpsertTable, scratch_tables, stored
 from keyflow.session import work_dir
-from keyflow.sources.topics import (
-    TOPIC_SCHEMAS,
-    POSITION,
-    distinct_records,
-    path_exists,
-    read_topic_stream,
-    topic_path,
-)
+from keyflow.sources.topics import POSITION, TOPIC_SCHEMAS, read_topic_stream, topic_path
 from keyflow.streaming.common import (
     run_to_end,
-    ship_python_state_code,
     start_batches,
     state_partitions_for,
     use_disk_state,
     with_state_partitions,
 )
 
-MERGED = ["user_key", "record_ts", "side", "record_offset", "topic_partition", "text"]
-OUTPUT_SCHEMA = (
-    "topic_partition int, record_offset long, user_key string, purchase string, profile string, matched boolean"
-)
-PROFILE_STATE = "profile string, deleted boolean, record_ts timestamp, record_offset long, topic_partition int"
+PRODUCED_ORDER = ["record_ts", "record_offset", "topic_partition"]
+# 0001-01-01T00:00:00Z, before every record.
+EARLIEST_MICROS = -62_135_596_800_000_000
 
 
-def enrich_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one user's records in order; yield its purchases with the profile then.
+def _purchases(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None) -> DataFrame:
+    buys = read_topic_stream(spark, source, "purchase_events", max_files_per_trigger)
+    return buys.filter(F.col("user_key").isNotNull() & F.col("purchase").isNotNull()).dropDuplicates(POSITION)
 
-    Vectorised over the user's rows in this micro-batch (their number is
-    bounded by the trigger size): rows are sorted once, changes not newer
-    than the stored one are ignored, and each purchase takes the latest
-    newer change before it, else the stored profile.
-    """
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["record_ts", "side", "record_offset", "topic_partition"], kind="stable")
-    rows = rows.reset_index(drop=True)
-    ts = pd.to_datetime(rows["record_ts"])
-    off = rows["record_offset"].astype("int64")
-    part = rows["topic_partition"].astype("int64")
-    change = (rows["side"] == 0).to_numpy()
-    if state.exists:
-        profile, deleted, cts, coff, cpart = state.get
-        cts = pd.Timestamp(cts)
-        newer = (ts > cts) | ((ts == cts) & ((off > coff) | ((off == coff) & (part > cpart))))
-        change = change & newer.to_numpy()
-    else:
-        profile, deleted = None, True
-    idx = np.arange(len(rows))
-    last = np.maximum.accumulate(np.where(change, idx, -1))
-    texts = rows["text"].to_numpy(dtype=object)
-    buys = ~(rows["side"] == 0).to_numpy()
-    seen = last[buys]
-    own = seen >= 0
-    found = np.where(own, texts[np.where(own, seen, 0)], None)
-    out = pd.DataFrame(
-        {
-            "topic_partition": rows["topic_partition"].to_numpy()[buys],
-            "record_offset": rows["record_offset"].to_numpy()[buys],
-            "user_key": key[0],
-            "purchase": texts[buys],
-            "profile": np.where(own, found, profile),
-            "matched": np.where(own, pd.notna(found), not deleted).astype(bool),
-        }
-    )
-    if change.any():
-        i = int(np.flatnonzero(change)[-1])
-        text = texts[i]
-        state.update((text, text is None, ts.iloc[i].to_pydatetime(), int(off.iloc[i]), int(part.iloc[i])))
-    yield out
 
+def _write_outputs(spark: SparkSession, joined: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write the left output of a batch, then the inner one from what was written."""
+    left, inner = (f"{out_dir}/{which}/{BATCH}={batch_id}" for which in ("left", "inner"))
+    matched = F.col("profile").isNotNull()
+    joined.select(
+        *POSITION,
+        "user_key",
+        enriched_text(F.col("purchase"), F.col("profile"), matched).alias("enriched"),
+        matched.alias("matched"),
+    ).write.mode("overwrite").parquet(left)
+    spark.read.parquet(left).filter("matched").drop("matched").write.mode("overwrite").parquet(inner)
+
+
+def _write_live(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int], None]:
+    profiles = UpsertTable(f"{out_dir}/profiles", ["user_key"], PRODUCED_ORDER)
 
-def _write_outputs(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        enriched = batch.select(
-            *POSITION,
-            "user_key",
-            enriched_text(F.col("purchase"), F.col("profile"), F.col("matched")).alias("enriched"),
-            "matched",
-        ).persist()
-        enriched.write.mode("overwrite").parquet(f"{path}/left/{BATCH}={batch_id}")
-        enriched.filter("matched").drop("matched").write.mode("overwrite").parquet(
-            f"{path}/inner/{BATCH}={batch_id}"
-        )
-        enriched.unpersist()
+        with scratch_tables():
+            records = stored(batch, "enrichment_batch", spark)
+            buys = records.filter("is_purchase").select("user_key", *PRODUCED_ORDER, F.col("text").alias("purchase"))
+            changes = records.filter("not is_purchase").select(
+                "user_key", *PRODUCED_ORDER, F.col("text").alias("profile")
+            )
+            profiles.write(latest_per_key(changes, "user_key", ["profile"], PRODUCED_ORDER), batch_id)
+            known = profiles.read(spark, before=batch_id).join(buys.select("user_key"), "user_key", "left_semi")
+            for_late = known.withColumn("record_ts", F.timestamp_micros(F.lit(EARLIEST_MICROS)))
+            versions = changes.unionByName(known).unionByName(for_late)
+            joined = point_in_time(buys, versions, "user_key", PRODUCED_ORDER, "profile")
+            _write_outputs(spark, joined, out_dir, batch_id)
 
     return write
 
 
 def start_enrichment(
     spark: SparkSession,
-    purchases_source: str,
-    profiles_source: str,
+    purchases_source: str | DataFrame,
+    profiles_source: str | DataFrame,
     out_dir: str,
     max_files_per_trigger: int | None = None,
     once: bool = True,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
+    """Enrich the purchase stream against the profile changelog followed live."""
     use_disk_state(spark)
-    ship_python_state_code()
-    buys = read_topic_stream(spark, purchases_source, "purchase_events", max_files_per_trigger)
-    buys = buys.filter(F.col("user_key").isNotNull() & F.col("purchase").isNotNull()).dropDuplicates(POSITION)
+    buys = _purchases(spark, purchases_source, max_files_per_trigger)
     changes = read_topic_stream(spark, profiles_source, "profile_changes", max_files_per_trigger)
-    changes = changes.filter(F.col("user_key").isNotNull())
     merged = buys.select(
-        "user_key", "record_ts", F.lit(1).alias("side"), "record_offset", "topic_partition",
-        F.col("purchase").alias("text"),
+        "user_key", *PRODUCED_ORDER, F.lit(True).alias("is_purchase"), F.col("purchase").alias("text")
     ).unionByName(
-        changes.select(
-            "user_key", "record_ts", F.lit(0).alias("side"), "record_offset", "topic_partition",
-            F.col("profile").alias("text"),
+        changes.filter(F.col("user_key").isNotNull()).select(
+            "user_key", *PRODUCED_ORDER, F.lit(False).alias("is_purchase"), F.col("profile").alias("text")
         )
     )
-    enriched = merged.groupBy("user_key").applyInPandasWithState(
-        enrich_user, OUTPUT_SCHEMA, PROFILE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
     with with_state_partitions(spark, state_partitions):
-        return [start_batches(enriched, _write_outputs(out_dir), f"{out_dir}/_checkpoints/enrich", once)]
+        return [start_batches(merged, _write_live(spark, out_dir), f"{out_dir}/_checkpoints/enrich", once)]
 
 
 def enriched_output(spark: SparkSession, out_dir: str, which: str = "left") -> DataFrame:
@@ -155,40 +113,33 @@ def enrich_purchases_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched_output(spark, out, "left")
 
 
-def _write_with_snapshot(spark: SparkSession, profiles_path: str, out_dir: str):
+def _write_with_snapshot(spark: SparkSession, profiles_path: str, out_dir: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer joining each batch to the profile table as of that batch.
 
     The profile table is computed from the changelog when a batch first runs
-    and stored under the batch id; a retried batch reuses the stored version,
-    so both outputs and every retry see the same profiles.
+    and stored as the version of that batch; a retried batch reuses it, so
+    both outputs and every retry see the same profiles.
     """
+    store = TableStore(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        version = f"{out_dir}/profile_versions/{BATCH}={batch_id}"
-        if not path_exists(spark, f"{version}/_SUCCESS"):
-            changes = distinct_records(spark.read.schema(TOPIC_SCHEMAS["profile_changes"]).parquet(profiles_path))
+        version = batch_id + 1
+        if store.current(spark, "profile_versions") < version:
+            changes = spark.read.schema(TOPIC_SCHEMAS["profile_changes"]).parquet(profiles_path)
             current = snapshot(changes.filter(F.col("user_key").isNotNull()), "user_key", "profile")
-            current.select("user_key", "profile").write.mode("overwrite").parquet(version)
-        table = spark.read.parquet(version)
-        joined = lookup_join(batch, table, "user_key", "left")
-        matched = F.col("profile").isNotNull()
-        enriched = joined.select(
-            *POSITION,
-            "user_key",
-            enriched_text(F.col("purchase"), F.col("profile"), matched).alias("enriched"),
-            matched.alias("matched"),
-        ).persist()
-        enriched.write.mode("overwrite").parquet(f"{out_dir}/left/{BATCH}={batch_id}")
-        inner = enriched.filter("matched").drop("matched")
-        inner.write.mode("overwrite").parquet(f"{out_dir}/inner/{BATCH}={batch_id}")
-        enriched.unpersist()
+            store.write(current.select("user_key", "profile"), "profile_versions", version)
+        with scratch_tables():
+            buys = stored(batch, "enrichment_batch", spark)
+            table = store.read(spark, "profile_versions", version)
+            _write_outputs(spark, lookup_join(buys, table, "user_key", "left"), out_dir, batch_id)
+        store.drop_older(spark, "profile_versions", version)
 
     return write
 
 
 def start_snapshot_enrichment(
     spark: SparkSession,
-    purchases_source: str,
+    purchases_source: str | DataFrame,
     profiles_path: str,
     out_dir: str,
     max_files_per_trigger: int | None = None,
@@ -203,8 +154,7 @@ def start_snapshot_enrichment(
     left and the inner output.
     """
     use_disk_state(spark)
-    buys = read_topic_stream(spark, purchases_source, "purchase_events", max_files_per_trigger)
-    buys = buys.filter(F.col("user_key").isNotNull() & F.col("purchase").isNotNull()).dropDuplicates(POSITION)
+    buys = _purchases(spark, purchases_source, max_files_per_trigger)
     with with_state_partitions(spark, state_partitions):
         return [
             start_batches(

@@ -1,9 +1,9 @@
 """The continuously maintained profile table.
 
-Each user's last record is a streaming maximum of (offset, partition,
-producer time, profile): an older record arriving late, or a re-delivered
-copy, cannot change it. Each batch upserts the changed users, deletes
-included, so reading the sink as a changelog gives the current table.
+Each batch upserts the last record of the users it changes, deletes included.
+A user's current record is the one with the largest (offset, partition), so an
+older record arriving late, or a re-delivered copy, cannot change it, and the
+stream needs no state of its own.
 """
 
 from __future__ import annotations
@@ -12,49 +12,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.operators.store import read_upserts
+from keyflow.operators.changelog import RECORD_ORDER
+from keyflow.operators.store import UpsertTable
+from keyflow.plans.profiles import SNAPSHOT_COLUMNS, compacted
 from keyflow.session import work_dir
 from keyflow.sources.topics import read_topic_stream, topic_path
-from keyflow.streaming.common import (
-    run_to_end,
-    start_upserts,
-    state_partitions_for,
-    use_disk_state,
-    with_state_partitions,
-)
+from keyflow.streaming.common import run_to_end, start_batches
 
-COLUMNS = ["user_key", "profile", "topic_partition", "record_offset", "record_ts"]
+
+def _changelog(out_dir: str) -> UpsertTable:
+    return UpsertTable(f"{out_dir}/changelog", ["user_key"], RECORD_ORDER)
 
 
 def start_profile_table(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out_dir: str,
     max_files_per_trigger: int | None = None,
     once: bool = True,
-    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    use_disk_state(spark)
-    src = read_topic_stream(spark, source, "profile_changes", max_files_per_trigger)
-    last = F.max(F.struct("record_offset", "topic_partition", "record_ts", "profile"))
-    latest = (
-        src.filter(F.col("user_key").isNotNull())
-        .groupBy("user_key")
-        .agg(last.alias("l"))
-        .select("user_key", "l.profile", "l.topic_partition", "l.record_offset", "l.record_ts")
-    )
-    with with_state_partitions(spark, state_partitions):
-        return [start_upserts(latest, f"{out_dir}/changelog", f"{out_dir}/_checkpoints/changelog", once)]
+    changes = read_topic_stream(spark, source, "profile_changes", max_files_per_trigger)
+    table = _changelog(out_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write(compacted(batch), batch_id)
+
+    return [start_batches(changes, write, f"{out_dir}/_checkpoints/changelog", once)]
 
 
 def profile_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_upserts(spark, f"{out_dir}/changelog", ["user_key"])
-    return rows.filter(F.col("profile").isNotNull()).select(*COLUMNS)
+    rows = _changelog(out_dir).read(spark)
+    return rows.filter(F.col("profile").isNotNull()).select(*SNAPSHOT_COLUMNS)
 
 
 def profile_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain the profile table from the changelog stream; return the live users."""
     out = work_dir(spark, "profile_snapshot_stream")
-    source = topic_path(tables_dir, "profile_changes")
-    run_to_end(*start_profile_table(spark, source, out, state_partitions=state_partitions_for(spark, source)))
+    run_to_end(*start_profile_table(spark, topic_path(tables_dir, "profile_changes"), out))
     return profile_table(spark, out)

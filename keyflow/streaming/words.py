@@ -4,7 +4,7 @@ Copies are dropped with streaming de-duplication on the record position
 (state keeps the positions seen, so a copy in a later batch is still
 dropped), tokens are counted in a streaming aggregation, and each batch's
 changed counts are upserted by word. Null lines go to an exactly-once
-rejects output.
+rejects output, whose state holds only their positions.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions.text import explode_tokens
-from keyflow.operators.store import read_upserts
+from keyflow.operators.store import UpsertTable
 from keyflow.session import work_dir
 from keyflow.sources.topics import POSITION, read_topic_stream, topic_path
 from keyflow.streaming.common import (
@@ -29,7 +29,7 @@ from keyflow.streaming.common import (
 
 def start_word_count(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     out_dir: str,
     max_files_per_trigger: int | None = None,
     once: bool = True,
@@ -38,24 +38,26 @@ def start_word_count(
     """Start the counts and rejects queries over the text-line topic at ``source``."""
     use_disk_state(spark)
     src = read_topic_stream(spark, source, "text_lines", max_files_per_trigger)
-    recs = src.select(*POSITION, "record_ts", "record_key", "line").dropDuplicates(POSITION)
-    counts = (
-        explode_tokens(recs.filter(F.col("line").isNotNull()), "line", [])
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    rejects = recs.filter(F.col("line").isNull()).select(
-        *POSITION, "record_ts", "record_key", F.lit("null_line").alias("reason")
+    lines = src.filter(F.col("line").isNotNull()).select(*POSITION, "line").dropDuplicates(POSITION)
+    counts = explode_tokens(lines, "line", []).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    rejects = (
+        src.filter(F.col("line").isNull())
+        .select(*POSITION, "record_ts", "record_key", F.lit("null_line").alias("reason"))
+        .dropDuplicates(POSITION)
     )
     with with_state_partitions(spark, state_partitions):
         return [
-            start_upserts(counts, f"{out_dir}/counts", f"{out_dir}/_checkpoints/counts", once),
+            start_upserts(counts, _counts(out_dir), f"{out_dir}/_checkpoints/counts", once),
             start_append_files(rejects, f"{out_dir}/rejects", f"{out_dir}/_checkpoints/rejects", once),
         ]
 
 
+def _counts(out_dir: str) -> UpsertTable:
+    return UpsertTable(f"{out_dir}/counts", ["word"])
+
+
 def word_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upserts(spark, f"{out_dir}/counts", ["word"]).select("word", "count")
+    return _counts(out_dir).read(spark).select("word", "count")
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
