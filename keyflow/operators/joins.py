@@ -3,7 +3,7 @@
 A lookup join pairs each event with the current row of a table keyed by
 the event's key. The table is shared with every worker (a broadcast) only
 after its measured size is under a bound; past that bound the join is a
-shuffle join and adaptive execution splits skewed keys.
+shuffle join that splits hot keys by their share of the events.
 
 A point-in-time join pairs each event with the version of a changelog
 that was current when the event happened: events and changes are merged in
@@ -78,34 +78,34 @@ def salted_join(
     table: DataFrame,
     key: str,
     how: str = "left",
-    salts: int | None = None,
+    tasks: int | None = None,
     hot_share: float = HOT_SHARE,
 ) -> DataFrame:
-    """Shuffle join on ``key`` that splits hot event keys over ``salts`` tasks.
+    """Shuffle join on ``key`` that splits hot event keys over several tasks.
 
     Hot keys are those holding at least ``hot_share`` of the event rows, so
-    there are at most ``1 / hot_share`` of them and their list is small by
-    construction. Their events get a salt from a hash of the whole row; their
-    table rows (one per key) are repeated once per salt. Other keys keep salt
-    0, so the table grows only by the hot keys' rows.
+    there are at most ``1 / hot_share`` of them and their list is small enough
+    to share. Each is split in proportion to its share of the rows, a key with
+    all of them over ``tasks`` (by default the shuffle partitions), and its
+    table row is repeated as often: at most ``tasks`` more rows in all, beside
+    one per hot key. The events are stored first, as they are read twice.
     """
-    spark = events.sparkSession
-    n = salts or max(2, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    counts = events.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    hot_rows = counts.filter(F.col("_n") >= F.greatest(F.lit(1), total * F.lit(hot_share))).select(key)
-    hot = [r[key] for r in hot_rows.collect() if r[key] is not None]
-    if not hot:
-        return events.join(table, on=key, how=how)
-    is_hot = F.col(key).isin(hot)
+    n = tasks or max(2, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    events = stored(events, "lookup_events")
+    counts = events.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    share = F.col("_n") / F.lit(max(1, events.count()))
+    hot = stored(
+        counts.filter(share >= hot_share).select(key, F.ceil(share * n).cast("int").alias("_salts")), "hot_keys"
+    )
     hashable = [F.col(f.name) for f in events.schema.fields if not isinstance(f.dataType, T.MapType)]
-    salted_events = events.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*hashable), F.lit(n))).otherwise(0)
+    salts = F.coalesce(F.col("_salts"), F.when(F.col(key).isNull(), F.lit(n)), F.lit(1))
+    salted_events = events.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt", F.pmod(F.xxhash64(*hashable), salts).cast("int")
     )
-    salted_table = table.withColumn(
-        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
+    salted_table = table.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return salted_events.join(salted_table, on=[key, "_salt"], how=how).drop("_salt")
+    return salted_events.drop("_salts").join(salted_table.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
 def point_in_time(

@@ -1,4 +1,4 @@
-"""Audit of the at-least-once topic dumps: records and re-delivered copies."""
+"""Audits of the topic dumps: re-delivered copies, and where strict runs stop."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.sources.topics import TOPIC_SCHEMAS, read_topic
+from keyflow.functions.votes import vote_reject_reason
+from keyflow.operators.strict import stop_points
+from keyflow.plans.balances import STRICT_REASONS, decoded_records
+from keyflow.sources.topics import POSITION, TOPIC_SCHEMAS, distinct_records, read_topic
 
 
 def redelivery_of(dump: DataFrame, table_name: str) -> DataFrame:
@@ -38,3 +41,21 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-delivery audit over every topic dump."""
     parts = [redelivery_of(read_topic(spark, tables_dir, t), t) for t in TOPIC_SCHEMAS]
     return reduce(DataFrame.unionByName, parts)
+
+
+def strict_mode_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where strict runs of the word count, colour tally and balance jobs stop in each partition, and why."""
+    lines, votes = (
+        distinct_records(read_topic(spark, tables_dir, topic).select(*POSITION, "line"))
+        for topic in ("text_lines", "colour_votes")
+    )
+    reason = F.col("reason")
+    checked = {
+        "text_lines": lines.withColumn("reason", F.when(F.col("line").isNull(), F.lit("null_line"))),
+        "colour_votes": votes.withColumn("reason", vote_reject_reason(F.col("line"))),
+        "bank_transactions": decoded_records(read_topic(spark, tables_dir, "bank_transactions")).withColumn(
+            "reason", F.when(reason.isin(STRICT_REASONS), reason)
+        ),
+    }
+    parts = [stop_points(records).select(F.lit(name).alias("table_name"), "*") for name, records in checked.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -28,6 +28,7 @@ from keyflow.functions.payload import (
 from keyflow.operators.changelog import RECORD_ORDER
 from keyflow.operators.running import Running, order_chunks, running_aggregates
 from keyflow.operators.store import TableStore
+from keyflow.operators.strict import stop_at_bad_record
 from keyflow.session import work_dir
 from keyflow.sources.topics import POSITION, distinct_records, produced_before, produced_from, read_topic
 
@@ -102,12 +103,18 @@ def balances_of(tx: DataFrame) -> DataFrame:
     return present(fold(valid_transactions(tx)))
 
 
-def run_account_balances(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+# Faults that stop a strict run; records without key or payload are skipped.
+STRICT_REASONS = ["bad_json", "missing_amount", "bad_time"]
+
+
+def run_account_balances(
+    spark: SparkSession, tables_dir: str, out_dir: str, strict: bool = False
+) -> dict[str, str]:
     """The balance job: writes balances keyed by customer, and the rejects.
 
     Payloads are parsed once: the decoded records (typed fields, with the
     raw payload kept only for rejected records) are stored, and both outputs
-    are cut from that table.
+    are cut from that table. With ``strict`` the job stops at a bad record.
     """
     store = TableStore(out_dir)
     decoded = decoded_records(transactions(spark, tables_dir)).select(
@@ -120,6 +127,8 @@ def run_account_balances(spark: SparkSession, tables_dir: str, out_dir: str) ->
     )
     store.write(decoded, "decoded_transactions", 1)
     kept = store.read(spark, "decoded_transactions", 1)
+    if strict:
+        stop_at_bad_record(kept.filter(F.col("reason").isin(STRICT_REASONS)))
     valid = kept.filter(F.col("reason").isNull())
     rejected = kept.filter(F.col("reason").isNotNull()).select(*POSITION, "customer_key", "payload", "reason")
     return {
@@ -142,9 +151,42 @@ def balance_json(count: Column, balance: Column, time_text: Column) -> Column:
 def account_balance_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current balances encoded as keyed JSON records for a compacted topic."""
     b = balances_of(transactions(spark, tables_dir))
-    return b.select(
+    records = b.select(
         F.col("customer_key").alias("key"), balance_json(F.col("count"), F.col("balance"), F.col("time")).alias("value")
     )
+    return TableStore(work_dir(spark, "account_balance_records")).replace(records, "account_balance_records")
+
+
+def daily_statements(valid: DataFrame) -> DataFrame:
+    """Per customer and UTC day of the transaction time: opening balance, money in and out, closing balance.
+
+    ``valid`` holds decoded transactions. They are summed per day first, so the
+    running balance of a customer goes over one row per day, however many
+    transactions there are.
+    """
+    amount = F.col("amount")
+    day = F.date_from_unix_date(F.floor(F.col("time_ms") / F.lit(86_400_000)).cast("int"))
+    daily = valid.groupBy("customer_key", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(F.greatest(amount, F.lit(0))).cast("long").alias("credits"),
+        F.sum(F.least(amount, F.lit(0))).cast("long").alias("debits"),
+    )
+    so_far = Window.partitionBy("customer_key").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    closing = F.sum(F.col("credits") + F.col("debits")).over(so_far)
+    return daily.withColumn("closing_balance", closing).select(
+        "customer_key",
+        "day",
+        "transactions",
+        (F.col("closing_balance") - F.col("credits") - F.col("debits")).alias("opening_balance"),
+        "credits",
+        "debits",
+        "closing_balance",
+    )
+
+
+def account_daily_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statements of every account; late transactions are booked on their own day."""
+    return daily_statements(valid_transactions(transactions(spark, tables_dir)))
 
 
 def running_balances(tx: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from keyflow.functions.votes import ALLOWED_COLOURS, is_valid_vote, vote_colour,
 from keyflow.operators.changelog import RECORD_ORDER, latest_per_key
 from keyflow.operators.running import Running, order_chunks, running_aggregates
 from keyflow.operators.store import TableStore
+from keyflow.operators.strict import stop_at_bad_record
 from keyflow.operators.tally import signed_changes, tally_current
 from keyflow.session import work_dir
 from keyflow.sources.topics import POSITION, distinct_records, produced_before, produced_from, read_topic
@@ -63,14 +64,17 @@ def vote_rejects(vote_lines: DataFrame) -> DataFrame:
     )
 
 
-def run_colour_tally(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+def run_colour_tally(spark: SparkSession, tables_dir: str, out_dir: str, strict: bool = False) -> dict[str, str]:
     """The preference job: choices to an intermediate keyed table, read back, tallied.
 
     Writes the valid choices (the intermediate topic), the rejects, and the
-    tally keyed by colour; returns their paths.
+    tally keyed by colour; returns their paths. With ``strict`` the job stops
+    at a bad record.
     """
     store = TableStore(out_dir)
     src = votes(spark, tables_dir)
+    if strict:
+        stop_at_bad_record(vote_rejects(src))
     paths = {
         "choices": store.write(choices_of(src), "colour_choices", 1),
         "rejects": store.write(vote_rejects(src), "colour_vote_rejects", 1),

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.changelog import compact, snapshot, tombstones
+from keyflow.operators.running import Running, order_chunks, running_aggregates
 from keyflow.operators.store import TableStore
 from keyflow.session import work_dir
-from keyflow.sources.topics import distinct_records, produced_before, produced_from, read_topic
+from keyflow.sources.topics import distinct_records, instant, produced_before, produced_from, read_topic
 
 CUTOFF = "2026-03-16T00:00:00Z"
+CLEANED_AT = "2026-03-31T00:00:00Z"
 SNAPSHOT_COLUMNS = ["user_key", "profile", "topic_partition", "record_offset", "record_ts"]
 CHANGELOG_COLUMNS = ["topic_partition", "record_offset", "record_ts", "user_key", "profile"]
 
@@ -50,15 +52,54 @@ def profile_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run_profile_snapshot(spark, tables_dir, work_dir(spark, "profile_snapshot")))
 
 
-def run_profile_compaction(spark: SparkSession, tables_dir: str, store: TableStore, version: int) -> str:
-    """Write the compacted changelog as a new version of the stored table."""
-    return store.write(compacted(changes(spark, tables_dir, once=False)), "profile_changelog", version)
+def run_profile_compaction(profile_changes: DataFrame, store: TableStore) -> DataFrame:
+    """Compact the changelog into a new version of the stored table, which replaces the old one."""
+    return store.replace(compacted(profile_changes), "profile_changelog")
 
 
 def profile_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the changelog: each user's last record, deletes included."""
     store = TableStore(work_dir(spark, "profile_compaction"))
-    return spark.read.parquet(run_profile_compaction(spark, tables_dir, store, 1))
+    return run_profile_compaction(changes(spark, tables_dir, once=False), store)
+
+
+def profile_changelog_purge(
+    spark: SparkSession, tables_dir: str, cleaned_at: str = CLEANED_AT, retention_hours: int = 24
+) -> DataFrame:
+    """Compact the changelog and drop deletes older than the retention period.
+
+    A delete stays for ``retention_hours`` before ``cleaned_at``, so that
+    readers still learn of it. No earlier profile of a deleted user comes back.
+    """
+    last = compacted(changes(spark, tables_dir, once=False))
+    kept_from = instant(cleaned_at) - F.make_dt_interval(hours=F.lit(retention_hours))
+    cleaned = last.filter(F.col("profile").isNotNull() | (F.col("record_ts") >= kept_from))
+    return TableStore(work_dir(spark, "profile_changelog_purge")).replace(cleaned, "profile_changelog")
+
+
+def versions_with_periods(profile_changes: DataFrame) -> DataFrame:
+    """Each profile version with the period in which it was valid.
+
+    ``profile_changes`` holds each record once. A version ends when the user's
+    next record was produced; the next record is found as the last one before
+    it in reversed order, by the running scan that spreads a user with very
+    many changes over all tasks.
+    """
+    backwards = {"_ts": F.unix_micros("record_ts"), "_offset": F.col("record_offset"), "_part": F.col("topic_partition")}
+    order = list(backwards)
+    chunked = order_chunks(profile_changes.withColumns({name: -value for name, value in backwards.items()}), order)
+    next_record = Running("valid_to", "last", F.col("record_ts"), inclusive=False)
+    rows = running_aggregates(chunked, ["user_key"], order, [next_record])
+    lasting = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("record_ts"))
+    return rows.filter(F.col("profile").isNotNull() & lasting).select(
+        "user_key", F.col("record_ts").alias("valid_from"), "valid_to", "profile", "topic_partition", "record_offset"
+    )
+
+
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every profile version with its period of validity, for looking up any past moment."""
+    history = versions_with_periods(changes(spark, tables_dir))
+    return TableStore(work_dir(spark, "profile_history")).replace(history, "profile_history")
 
 
 def profile_snapshot_as_of(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:

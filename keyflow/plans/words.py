@@ -19,6 +19,7 @@ from keyflow.functions.codec import decode_long, encode_long
 from keyflow.functions.text import explode_tokens
 from keyflow.operators.running import Running, order_chunks, running_aggregates
 from keyflow.operators.store import TableStore
+from keyflow.operators.strict import stop_at_bad_record
 from keyflow.session import work_dir
 from keyflow.sources.topics import (
     POSITION,
@@ -54,13 +55,16 @@ def null_line_rejects(text_lines: DataFrame) -> DataFrame:
     )
 
 
-def run_word_count(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+def run_word_count(spark: SparkSession, tables_dir: str, out_dir: str, strict: bool = False) -> dict[str, str]:
     """The word count job: writes the counts table keyed by word and the rejects.
 
     Each run writes a complete new version of the counts table, so every
-    word's new count replaces its old one.
+    word's new count replaces its old one. With ``strict`` the job stops at a
+    bad record.
     """
     src = lines(spark, tables_dir)
+    if strict:
+        stop_at_bad_record(null_line_rejects(src))
     store = TableStore(out_dir)
     return {
         "counts": store.write(word_counts(src), "word_counts", 1),
@@ -152,7 +156,8 @@ def frequent_words_approx(
 
 def word_count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts encoded for a compacted topic: word key, 8-byte count value."""
-    return encode_count_records(word_counts(lines(spark, tables_dir)), "word")
+    records = encode_count_records(word_counts(lines(spark, tables_dir)), "word")
+    return TableStore(work_dir(spark, "word_count_records")).replace(records, "word_count_records")
 
 
 def encode_count_records(counts: DataFrame, key: str) -> DataFrame:
@@ -219,6 +224,15 @@ def count_record_rejects(records: DataFrame) -> DataFrame:
     return records.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 
 
+def run_count_decode(records: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write the typed counts of ``records`` and, beside them, the records that hold none."""
+    store = TableStore(out_dir)
+    return {
+        "counts": store.replace(decode_count_records(records), "decoded_counts"),
+        "rejects": store.replace(count_record_rejects(records), "count_record_rejects"),
+    }
+
+
 def word_count_update_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The count topic as it receives updates: one keyed 8-byte record per word occurrence.
 

@@ -36,7 +36,6 @@ def _topic(key: str, value: str) -> T.StructType:
 TOPIC_SCHEMAS: dict[str, T.StructType] = {
     "text_lines": _topic("record_key", "line"),
     "colour_votes": _topic("record_key", "line"),
-    "season_votes": _topic("record_key", "line"),
     "bank_transactions": _topic("customer_key", "payload"),
     "profile_changes": _topic("user_key", "profile"),
     "purchase_events": _topic("user_key", "purchase"),
