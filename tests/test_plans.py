@@ -40,6 +40,10 @@ def batch_jobs():
                 yield name, fn
 
 
+# A window whose definition starts with an order has no partition columns.
+UNPARTITIONED = re.compile(r"windowspecdefinition\([^,]* (ASC|DESC) ")
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -49,9 +53,36 @@ def test_batch_plan_is_jvm_side(spark, name, fn):
     plan = plan_text(fn(spark, data_dir("sf0.001")))
     for node in PYTHON_NODES:
         assert node not in plan, f"{name} evaluates Python ({node})"
-    for line in plan.split("\n"):
-        if re.search(r"\bWindow \[", line) and name not in TOP_K:
-            assert not re.search(r"\], \[\], \[", line), f"{name} has an unpartitioned window: {line}"
+    assert name in TOP_K or not UNPARTITIONED.search(plan), f"{name} has an unpartitioned window"
+
+
+def test_unpartitioned_windows_are_found(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = spark.range(5).withColumn("half", F.col("id") % 2)
+    rank = F.row_number()
+    assert UNPARTITIONED.search(plan_text(rows.withColumn("n", rank.over(Window.orderBy("id")))))
+    assert not UNPARTITIONED.search(plan_text(rows.withColumn("n", rank.over(Window.partitionBy("half").orderBy("id")))))
+
+
+def test_plans_behind_written_outputs(spark):
+    """Jobs that return what they wrote show only a scan; these are the plans that they write."""
+    from keyflow.plans import balances, colours, enrichment, profiles, words
+
+    tables = data_dir("sf0.001")
+    frames = {
+        "word counts": words.word_counts(words.lines(spark, tables)),
+        "colour tally": colours.tally(colours.choices_of(colours.votes(spark, tables))),
+        "balances": balances.balances_of(balances.transactions(spark, tables)),
+        "enriched purchases": enrichment.with_final_profile(spark, tables),
+        "compacted profiles": profiles.compacted(profiles.changes(spark, tables)),
+        "profile history": profiles.versions_with_periods(profiles.changes(spark, tables)),
+    }
+    for name, frame in frames.items():
+        plan = plan_text(frame)
+        assert not UNPARTITIONED.search(plan), name
+        assert not any(node in plan for node in PYTHON_NODES), name
 
 
 def test_cutoff_reaches_the_scan(spark):

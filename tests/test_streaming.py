@@ -60,6 +60,18 @@ def test_word_count_stream_resumes(spark):
     assert spark_rows(rejects) == spark_rows(words.word_count_rejects(spark, tables))
 
 
+def test_stream_reads_any_source(spark):
+    """A streaming DataFrame of another format, here JSON lines, takes the place of the Parquet folder."""
+    tables = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="keyflow-json-")
+    lines = read_topic(spark, tables, "text_lines")
+    lines.write.json(os.path.join(work, "lines"))
+    source = spark.readStream.schema(lines.schema).json(os.path.join(work, "lines"))
+    run_to_end(*s_words.start_word_count(spark, source, os.path.join(work, "out")))
+    counts = s_words.word_counts_table(spark, os.path.join(work, "out"))
+    assert spark_rows(counts) == spark_rows(words.word_counts(words.lines(spark, tables)))
+
+
 def test_balance_stream_resumes(spark):
     tables = data_dir("odd")
     out = run_in_two_steps(spark, "bank_transactions", s_balances.start_account_balances, tables)
@@ -144,7 +156,7 @@ def test_balance_stream_replays_uncommitted_batch_once(spark):
 
 
 def test_enrichment_stream_across_batches_matches_point_in_time(spark):
-    """Fed in producer-time slices, the live enrichment equals the as-of join."""
+    """Fed in producer-time slices, and stopped and resumed between them, the live enrichment equals the as-of join."""
     tables = data_dir("sf0.01")
     work = tempfile.mkdtemp(prefix="keyflow-enrich-slices-")
     bounds = ["2026-03-08", "2026-03-16", "2026-03-24"]
@@ -155,15 +167,16 @@ def test_enrichment_stream_across_batches_matches_point_in_time(spark):
     ]
     slices += [F.col("record_ts") >= F.lit(bounds[-1]).cast("timestamp")]
     folders = {t: os.path.join(work, t) for t in ("purchase_events", "profile_changes")}
-    for cond in slices:
-        for topic, folder in folders.items():
-            read_topic(spark, tables, topic).filter(cond).coalesce(1).write.mode("append").parquet(folder)
     out = os.path.join(work, "out")
-    run_to_end(
-        *s_enrichment.start_enrichment(
-            spark, folders["purchase_events"], folders["profile_changes"], out, max_files_per_trigger=1
+    for arriving in (slices[:2], slices[2:]):
+        for cond in arriving:
+            for topic, folder in folders.items():
+                read_topic(spark, tables, topic).filter(cond).coalesce(1).write.mode("append").parquet(folder)
+        run_to_end(
+            *s_enrichment.start_enrichment(
+                spark, folders["purchase_events"], folders["profile_changes"], out, max_files_per_trigger=1
+            )
         )
-    )
     left = s_enrichment.enriched_output(spark, out, "left").drop("matched")
     assert spark.read.parquet(os.path.join(out, "left")).select("batch_id").distinct().count() > 1
     assert spark_rows(left) == spark_rows(enrichment.enrich_purchases_asof_left(spark, tables))
