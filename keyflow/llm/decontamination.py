@@ -2,8 +2,8 @@
 
 Items and documents are cut into passages of words. The TF-IDF vectors of the
 benchmark's passages span a latent space, found by a randomised singular value
-decomposition; document passages that lie close to an item's passage in it are
-candidates. A candidate counts when the longest common subsequence of words
+decomposition; document passages that hold enough of an item's passage in it,
+and do not lack too many of its words, are candidates. A candidate counts when the longest common subsequence of words
 covers the item, or covers most of it and the item's answer is there in full.
 """
 
@@ -27,6 +27,8 @@ HALF = 16
 BLOCK = 5_000
 #: Dimensions of the latent space, and those added for the sketch.
 RANK, EXTRA = 256, 16
+#: Bits that mark the words of a passage.
+MARKS = 512
 #: Words of documents handled at once.
 AT_ONCE = 200_000
 EDGES = ".,;:!?\"'()[]{}<>*#%&$-_|"
@@ -99,13 +101,40 @@ def passages(words: np.ndarray) -> list[np.ndarray]:
 
 @dataclass
 class Space:
-    """Latent space of benchmark passages: vocabulary, its weights and vectors, the passages and their items."""
+    """Latent space of benchmark passages: vocabulary, its weights and vectors, the passages and their items.
+
+    ``marks`` has a bit set per passage for each of its words, ``missing`` how many
+    of them a text may lack, and ``least`` is the smallest weight of a passage.
+    """
 
     vocabulary: np.ndarray
     weights: np.ndarray
     words: np.ndarray
     passages: np.ndarray
     item_of: np.ndarray
+    marks: np.ndarray
+    missing: np.ndarray
+    least: float
+
+
+def _marks(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """One row of MARKS bits per run of words, given as positions in the vocabulary; no run may be empty."""
+    bits = np.zeros((len(words), MARKS // 64), np.uint64)
+    bits[np.arange(len(words)), words % MARKS // 64] = np.uint64(1) << (words % 64).astype(np.uint64)
+    return np.bitwise_or.reduceat(bits, begins, axis=0)
+
+
+def may_miss(size: int, lengths: list[int], least_share: float) -> list[float]:
+    """Words that each passage of an item may lack.
+
+    Wherever ``least_share`` of the item's ``size`` words are found, at least one
+    passage lacks no more than this.
+    """
+    if size < 8:
+        return [0.0] * len(lengths)
+    # A word lies in at most two passages, so the passages together lack at most twice what the item does.
+    share = (1 - least_share) * size * min(2, len(lengths)) / sum(lengths)
+    return [share * n + 1e-6 for n in lengths]
 
 
 def _tf_idf(rows: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
@@ -182,7 +211,7 @@ def _in_vocabulary(lists: pa.ListArray, vocabulary: np.ndarray) -> tuple[np.ndar
     return at.astype(np.int64), row, maybe - offsets[row]
 
 
-def fit_space(spark, items: list[Item], words: DataFrame, documents: int) -> Space:
+def fit_space(spark, items: list[Item], words: DataFrame, documents: int, least_share: float) -> Space:
     """Latent space of the items' passages, words weighted by their rarity in all documents."""
     vocabulary = np.unique(np.concatenate([np.array(i.words, np.int32) for i in items]))
     rarity = np.log((documents + 1) / (document_frequencies(words, vocabulary) + 1)).astype(np.float32) + 0.1
@@ -194,15 +223,21 @@ def fit_space(spark, items: list[Item], words: DataFrame, documents: int) -> Spa
     placed = np.concatenate(
         [_tf_idf([p for _, p in parts[at : at + 256]], idf) @ basis for at in range(0, len(parts), 256)]
     )
-    return Space(vocabulary, idf, basis * idf[:, None], placed, np.array([n for n, _ in parts]))
+    lengths = np.array([len(p) for _, p in parts])
+    begins, flat = np.cumsum(lengths) - lengths, np.concatenate([p for _, p in parts])
+    missing = [m for i in items for m in may_miss(len(i.words), [len(p) for p in passages(np.array(i.words))], least_share)]
+    # A word that recurs in a passage counts squared in its norm, but not in the weight of a text's words.
+    least = np.minimum(np.add.reduceat(idf[flat] ** 2, begins), np.linalg.norm(placed, axis=1) ** 2).min()
+    item_of = np.array([n for n, _ in parts])
+    return Space(vocabulary, idf, basis * idf[:, None], placed, item_of, _marks(flat, begins), np.array(missing), float(least))
 
 
-def candidates(lists: pa.ListArray, space: Space, cosine: float, part: float = 0.35) -> Iterator[tuple[int, int, int]]:
-    """Row, first word and item (position) of document passages close to an item's passage.
+def candidates(lists: pa.ListArray, space: Space, part: float = 0.35) -> Iterator[tuple[int, int, int]]:
+    """Row, first word and item (position) of document passages that may hold an item's passage.
 
-    Close means a cosine of at least ``cosine`` in the latent space, and at least
-    ``part`` of the item passage's own weight: common words alone can point the
-    same way but weigh little.
+    They hold at least ``part`` of the item passage's own weight in the latent
+    space, and they and the halves beside them lack no more of its words than
+    allowed. What else stands around an item does not matter.
     """
     at, row, place = _in_vocabulary(lists, space.vocabulary)
     if not len(at):
@@ -212,10 +247,14 @@ def candidates(lists: pa.ListArray, space: Space, cosine: float, part: float = 0
     half = first[row] + place // HALF
     # Most passages hold only common words and weigh less than the least part asked for.
     weight = np.bincount(half, space.weights[at] ** 2, int(sizes.sum()))
-    wanted = np.linalg.norm(space.passages, axis=1)
-    filled = np.flatnonzero(weight[:-1] + weight[1:] >= part * wanted.min() ** 2)
+    filled = np.flatnonzero(weight[:-1] + weight[1:] >= part * space.least)
     if not len(filled):
         return
+    # One empty half before the first and two after the last, for the halves beside a passage.
+    marks = np.zeros((len(weight) + 3, MARKS // 64), np.uint64)
+    runs = np.flatnonzero(np.diff(half, prepend=-1))
+    marks[half[runs] + 1] = _marks(at, runs)
+    around = marks[filled] | marks[filled + 1] | marks[filled + 2] | marks[filled + 3]
     needed = np.zeros(len(weight), bool)
     needed[filled] = needed[filled + 1] = True
     at, half = at[needed[half]], half[needed[half]]
@@ -229,14 +268,14 @@ def candidates(lists: pa.ListArray, space: Space, cosine: float, part: float = 0
         sums[number[half[these]]] += space.words[at[these]]
     # Each row ends in an empty half, so no passage reaches into the next row.
     both = sums[number[filled]] + sums[number[filled + 1]]
-    long = np.linalg.norm(both, axis=1)
-    scaled = (space.passages / np.maximum(1e-9, wanted[:, None] ** 2)).T
+    scaled = (space.passages / np.maximum(1e-9, (space.passages**2).sum(axis=1, keepdims=True))).T
     found = set()
     for begin in range(0, len(both), 4096):
         held = both[begin : begin + 4096] @ scaled
         near, passage = np.nonzero(held >= part)
-        alike = held[near, passage] * wanted[passage] >= cosine * long[near + begin]
-        near, passage = near[alike], passage[alike]
+        lacking = np.bitwise_count(space.marks[passage] & ~around[near + begin]).sum(axis=1)
+        enough = lacking <= space.missing[passage]
+        near, passage = near[enough], passage[enough]
         halves = filled[near + begin]
         rows = np.searchsorted(first, halves, side="right") - 1
         found.update(zip(rows.tolist(), ((halves - first[rows]) * HALF).tolist(), space.item_of[passage].tolist()))
@@ -268,7 +307,7 @@ def verify(words: np.ndarray, start: int, item: Item, share: float, least_share:
 
 
 def find_items(
-    docs: DataFrame, benchmark: DataFrame, share: float = 0.8, least_share: float = 0.6, cosine: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, share: float = 0.8, least_share: float = 0.6
 ) -> DataFrame:
     """Documents that contain benchmark items.
 
@@ -301,12 +340,12 @@ def find_items(
         ]
         chosen = [i for i in chosen if i.words]
         if chosen:
-            space = fit_space(spark, chosen, words, documents)
-            found = found.union(_search(words, chosen, space, share, least_share, cosine))
+            space = fit_space(spark, chosen, words, documents, min(share, least_share))
+            found = found.union(_search(words, chosen, space, share, least_share))
     return found
 
 
-def _search(words: DataFrame, items: list[Item], space: Space, share: float, least_share: float, cosine: float) -> DataFrame:
+def _search(words: DataFrame, items: list[Item], space: Space, share: float, least_share: float) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("covered", pa.float64()), ("answered", pa.bool_())])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,7 +357,7 @@ def _search(words: DataFrame, items: list[Item], space: Space, share: float, lea
                 to = max(at + 1, int(np.searchsorted(ends, begun + AT_ONCE, side="right")))
                 ids, lists = batch.column(0).slice(at, to - at), batch.column(1).slice(at, to - at)
                 best: dict[tuple[int, int], tuple[float, bool]] = {}
-                for row, start, number in candidates(lists, space, cosine):
+                for row, start, number in candidates(lists, space):
                     held = best.get((row, number))
                     if held and held[0] == 1:
                         continue

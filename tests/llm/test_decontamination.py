@@ -59,6 +59,29 @@ def test_items_are_found_where_they_are(spark):
     assert {r.doc_id for r in kept.collect()} == {d[0] for d in docs} - {d for d, _ in leaks}
 
 
+def test_copies_of_short_items_are_found_in_a_large_benchmark(spark):
+    """All texts are made up for the test; common words recur as in a language."""
+    pick = random.Random(3)
+    words = ["".join(pick.choices("abdeiklmnorstu", k=7)) for _ in range(4000)]
+    often = [1 / (i + 3) for i in range(len(words))]
+
+    def prose(n):
+        return pick.choices(words, often, k=n)
+
+    items = [prose(pick.randint(8, 14)) for _ in range(3000)]
+    docs = [(i, " ".join(prose(pick.randint(20, 60)) + items[i] + prose(40))) for i in range(400)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).filter("doc_id = item_id")
+    assert {r.doc_id for r in found.collect()} == set(range(400))
+
+
+def test_item_of_one_repeated_word_is_found(spark):
+    """Made-up texts."""
+    docs = [(i, f"filler number {i} " + "about something else " * 9) for i in range(50)] + [(50, "so it goes " + "tick " * 20 + "and on")]
+    benchmark = spark.createDataFrame([(1, "tick " * 20)], "item_id long, text string")
+    assert [r.doc_id for r in find_items(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()] == [50]
+
+
 def test_reworded_item_needs_its_answer(spark):
     """Made-up question; a third of its words are replaced."""
     question = "which small river runs past the old copper mill before it meets the northern lake near town".split()
