@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.store import stored
+from keyflow.operators.store import numbered, stored
 
 #: Words per half passage; passages overlap by half.
 HALF = 16
@@ -374,4 +374,6 @@ def _search(words: DataFrame, items: list[Item], space: Space, share: float, lea
 
 def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item, all columns kept."""
-    return docs.join(find_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = numbered(docs, "decontamination")
+    found = find_items(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.operators.store import numbered
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Ranges of the hash per source; a range is the most that one task sorts.
@@ -66,23 +68,27 @@ def mix_sources(
     share: float = 1.5,
     most_repeats: float = 2.0,
     seed: int = 17,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are
-    ignored. Returns one row per input row: ``doc_id``, ``size`` (words of the
+    ignored, but those named in ``carried`` are returned too. Returns one row per input row: ``doc_id``, ``size`` (words of the
     text, null: 0), ``source``, ``source_size``, ``target`` and ``taken`` (repeats
     counted). The document at which a source's budget runs out gives only the
     words still missing, so ``taken`` adds up to the target, rounded to whole
     words. Rows with equal ids are separate documents; ties in the order are
-    broken by id and size. An empty table gives an empty result.
+    broken by id, size and text. An empty table gives an empty result.
     """
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    # Rows without an id are spread by their text, or all would be sorted together.
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), "doc_id"))
     sized = docs.select(
         "doc_id",
         "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         key.alias("_key"),
+        F.xxhash64("text").alias("_text"),
+        *carried,
         F.shiftrightunsigned(key, 64 - RANGES.bit_length() + 1).alias("_range"),
     )
     # Null sources are one source of their own; the flag keeps their rows in equality joins.
@@ -108,7 +114,7 @@ def mix_sources(
         .drop("_words")
         .join(targets, ["_named", "source"])
     )
-    within = Window.partitionBy("_named", "source", "_range").orderBy("_key", "doc_id", "size")
+    within = Window.partitionBy("_named", "source", "_range").orderBy("_key", "doc_id", "size", "_text")
     before = F.col("_start") + F.sum("size").over(
         within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ) - F.col("size")
@@ -126,6 +132,7 @@ def mix_sources(
             "source_size",
             "target",
             (epochs * F.col("size") + last).cast("long").alias("taken"),
+            *carried,
         )
     )
 
@@ -133,13 +140,14 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: documents repeated as often as it takes them.
 
-    Takes and returns the columns of ``docs``, whose ids must be unique. A
+    Takes and returns the columns of ``docs``; ids may be null or repeated. A
     document taken for 2.5 times its size appears three times, the last copy
     ending where the budget does. Documents that the mix does not take, and
     those without words, are left out. ``n_chars`` follows the text, if there.
     """
-    taken = mix_sources(docs, **options).filter("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")
+    rows = numbered(docs, "mixing")
+    taken = mix_sources(rows, carried=("_row",), **options).filter("taken > 0").select(
+        "_row", F.col("size").alias("_size"), F.col("taken").alias("_taken")
     )
     copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
     words = F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size"))
@@ -147,7 +155,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     pieces = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = F.array_join(F.slice(pieces, F.lit(1), F.col("_words").cast("int")), "")
     mixed = (
-        docs.join(taken, docs["doc_id"] == taken["_id"])
+        rows.join(taken, "_row")
         .withColumn("_copy", F.explode(copies))
         .withColumn("_words", words)
         .withColumn("text", F.when(F.col("_words") == F.col("_size"), F.col("text")).otherwise(cut))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components
-from keyflow.operators.store import stored
+from keyflow.operators.store import numbered, stored
 
 HASH_SEED = 42
 #: The parts of a fingerprint whose bits are counted: (lowest bit, width).
@@ -174,6 +174,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3)
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """The documents with the smallest id of their component, all columns kept."""
-    kept = near_duplicates(docs, shingle_words, distance).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each component, the one with the smallest id, all columns kept.
+
+    Ids may be null or repeated: null ones come last, and ties are broken by text.
+    """
+    rows = numbered(docs, "simhash")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, distance)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "_row").alias("_order")
+    kept = (
+        groups.select(F.col("doc_id").alias("_row"), "component_id")
+        .join(rows.select("_row", order), "_row")
+        .groupBy("component_id")
+        .agg(F.min("_order")["_row"].alias("_row"))
+    )
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.operators.store import numbered
+
 #: Words per passage; few, so that one insult stands out among them.
 PASSAGE = 5
 SIZES = (3, 4, 5)
@@ -179,14 +181,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_toxic: int, most_cl
     chosen = marked.filter("toxic = 1").orderBy(order, "doc_id").limit(most_toxic).union(
         marked.filter("toxic = 0").orderBy(order, "doc_id").limit(most_clean)
     )
-    # At most most_toxic + most_clean rows.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "toxic").collect()
+    known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # At most most_toxic + most_clean rows, also where documents repeat an id.
+    rows = known.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id", "toxic").collect()
     rate = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     return [r.text for r in rows], [r.toxic for r in rows], rate
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_clean: int = 2000) -> DataFrame:
-    """Toxicity of every document: ``doc_id`` and ``score`` from 0 to 1.
+def toxicity(
+    docs: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_clean: int = 2000, key: str = "doc_id"
+) -> DataFrame:
+    """Toxicity of every document: ``key``, a column of whole numbers, and ``score`` from 0 to 1.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic`` (0
     or 1; other rows don't count) and may cover only some documents. Trains on
@@ -195,7 +200,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_cl
     """
     model = train(*labelled_sample(docs, labels, most_toxic, most_clean))
     margins, bias = model.gram_margins(), float(model.bias[1] - model.bias[0])
-    schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
+    schema = pa.schema([(key, pa.int64()), ("score", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(margins, bias)
@@ -203,7 +208,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_cl
             values = pa.array([scorer(t.as_py()) for t in batch.column(1)], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), values], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return docs.select(F.col(key).cast("long"), "text").mapInArrow(score, f"{key} long, score double")
 
 
 def held_out() -> F.Column:
@@ -213,5 +218,6 @@ def held_out() -> F.Column:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents that score below the threshold, all columns kept."""
-    toxic = toxicity(docs, labels.filter(~held_out())).filter(F.col("score") >= threshold)
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti")
+    rows = numbered(docs, "toxicity")
+    toxic = toxicity(rows, labels.filter(~held_out()), key="_row").filter(F.col("score") >= threshold)
+    return rows.join(toxic.select("_row"), "_row", "left_anti").select(*docs.columns)

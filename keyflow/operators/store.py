@@ -90,6 +90,11 @@ def stored(df: DataFrame, job: str, spark: SparkSession | None = None) -> DataFr
     return spark.read.parquet(target)
 
 
+def numbered(df: DataFrame, job: str) -> DataFrame:
+    """``df``, stored with ``_row``: a number of each row, never null and never repeated, whatever its ids are."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), job)
+
+
 @contextmanager
 def scratch_tables() -> Iterator[None]:
     """Delete the tables that :func:`stored` writes inside this block when it ends.
