@@ -33,8 +33,9 @@ def chunks(text: str) -> list[str]:
     parts = text.split(" ")
     out = [parts[0]]
     for part in parts[1:]:
-        # Runs of white space must stay together with what precedes them.
-        if part and not part[0].isspace():
+        # Runs of white space must stay together with what precedes them. So must the space before a
+        # special token, which does not take it in.
+        if part and part[0] != "<" and not part[0].isspace():
             out.append(" " + part)
         else:
             out[-1] += " " + part
@@ -44,7 +45,8 @@ def chunks(text: str) -> list[str]:
 class ChunkEncoder:
     """Encodes texts with a byte-level BPE tokenizer, remembering chunks.
 
-    Strings of special tokens in a text are ordinary text.
+    Special tokens in a text get their own ids; they must begin with ``<`` and
+    hold no spaces.
     """
 
     def __init__(self, vocabulary: str, remembered: int = REMEMBERED) -> None:
@@ -52,7 +54,6 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.encode_special_tokens = True
         self._ids: dict[str, bytes] = {}
         self._remembered = remembered
 

@@ -92,8 +92,8 @@ class TokenTree:
         first, at = self._find(position)
         last, end = self._find(position + removed)
         text = self.leaves[first][:at] + inserted + self.leaves[last][end:]
-        # A leaf must start with a space and a word; else its tokens may join with what precedes.
-        while first and text and not (text[0] == " " and text[1:2].strip()):
+        # A leaf must start with a space and a word, not a special token; else its tokens may join with what precedes.
+        while first and text and not (text[0] == " " and text[1:2].strip(" <").strip()):
             first -= 1
             text = self.leaves[first] + text
         if len(text) > GROWN:

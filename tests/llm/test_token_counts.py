@@ -12,7 +12,6 @@ from keyflow.llm.token_counts import TokenTree, cut, edit_trees, token_trees
 
 ENCODER = ChunkEncoder(load_vocabulary())
 WHOLE = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-WHOLE.encode_special_tokens = True
 
 
 def count(text):

@@ -16,7 +16,6 @@ from keyflow.llm.token_files import TokenFile, read_token_files, token_files, wr
 
 ODD_TEXTS = ["", None, " ", "a  b\n\n c \n d\t e", "x" * 5000, "don't <|endoftext|> stop", "naïve  çà 123 45", "a b " * 3000]
 WHOLE = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-WHOLE.encode_special_tokens = True
 FORGETFUL = ChunkEncoder(load_vocabulary(), 50)
 
 
@@ -32,6 +31,14 @@ def test_chunks_encode_like_the_whole_text(text):
     assert np.frombuffer(FORGETFUL.encode(text), "<u4").tolist() == WHOLE.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.sampled_from([" ", "  ", "\n", "a", "it's", "<", "<|endoftext|>"]), max_size=12).map("".join))
+def test_special_tokens_get_their_own_id(text):
+    ids = np.frombuffer(FORGETFUL.encode(text), "<u4").tolist()
+    assert ids == WHOLE.encode(text, add_special_tokens=False).ids
+    assert ids.count(50256) == text.count("<|endoftext|>")
+
+
 def test_documents_come_back_in_order(spark, whole):
     rows = [(i * 3 - 5, ODD_TEXTS[i % len(ODD_TEXTS)], "x") for i in range(40)] + [(None, "no id", "x"), (4, "twin", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(3)
