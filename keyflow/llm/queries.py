@@ -8,7 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm import chat, decontamination, mixing, neighbours, simhash, token_files, toxicity, urls, warc
+from keyflow.llm import (
+    chat,
+    decontamination,
+    mixing,
+    neighbours,
+    repeats,
+    search,
+    simhash,
+    token_files,
+    toxicity,
+    urls,
+    warc,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -74,3 +86,20 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversation_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, rendered for training."""
     return chat.format_chats(_table(spark, tables_dir, "conversations"))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    cleaned = repeats.without_repeats(_table(spark, tables_dir, "documents"), 400)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for every benchmark item."""
+    return search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), 20)
