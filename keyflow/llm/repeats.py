@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.files import create, one_task_each, open_stream
+from keyflow.llm.files import create, open_stream
 from keyflow.operators.store import stored
 from keyflow.session import work_dir
 
@@ -37,7 +37,7 @@ COVERS = {
     133: (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109),
 }
 #: Bytes and documents in one file of texts.
-FILE_BYTES, FILE_DOCS = 1 << 24, 1 << 16
+FILE_BYTES, FILE_DOCS = 1 << 23, 1 << 15
 #: Bytes of text whose suffixes share a bucket, on average.
 BUCKET_BYTES = 1 << 24
 #: Positions fingerprinted at once.
@@ -228,7 +228,7 @@ def _compare(files: DataFrame, length: int, buckets: int, turn: int) -> DataFram
         columns = [bucket.column("file").combine_chunks(), pa.array([turn] * size, pa.int32()), bucket.column("bucket").combine_chunks(), pa.array(flags, pa.binary())]
         return pa.Table.from_arrays(columns, schema=answered)
 
-    questions = one_task_each(files).mapInArrow(ask, "file string, bucket long, keys binary")
+    questions = files.mapInArrow(ask, "file string, bucket long, keys binary")
     answers = questions.groupBy("bucket").applyInArrow(answer, "file string, turn int, bucket long, flags binary")
     return stored(answers, "repeats")
 
@@ -251,7 +251,9 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     # Of equal texts, one stands for all when strings are compared; the others stay silent.
     where = F.struct("file", "place")
     copies = places.filter(F.col("n_bytes") >= length).groupBy("digest").agg(F.min(where).alias("_first"), F.count("*").alias("_copies"))
-    again = places.join(copies.filter("_copies > 1"), "digest").select("file", "place", (where != F.col("_first")).alias("silent"))
+    # Stored, so that the join can split a text of very many copies over tasks.
+    copied = stored(copies.filter("_copies > 1"), "repeats")
+    again = places.join(copied, "digest").select("file", "place", (where != F.col("_first")).alias("silent"))
     marked = again.groupBy("file").agg(
         F.collect_list("place").alias("copied"), F.collect_list(F.when(F.col("silent"), F.col("place"))).alias("silent")
     )
@@ -281,12 +283,12 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, held = [], 0
 
-    return one_task_each(_with_answers(files, answers)).mapInArrow(
+    return _with_answers(files, answers).mapInArrow(
         cut, "doc_id long, n_bytes long, removed array<struct<begin long, end long>>, kept binary"
     )
 
 
 def _with_answers(files: DataFrame, answers: DataFrame) -> DataFrame:
-    """One stored row per file, with what the passes so far have found for it."""
+    """One row per file, with what the passes so far have found for it; about one file per task."""
     per_file = answers.groupBy("file").agg(F.collect_list(F.struct("turn", "bucket", "flags")).alias("answers"))
-    return files.join(per_file, "file", "left")
+    return files.join(per_file, "file", "left").repartitionByRange(max(1, files.count()), "file")
