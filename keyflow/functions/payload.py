@@ -27,7 +27,7 @@ def parse_payload(payload: Column) -> Column:
     """VARIANT of the payload when it is exactly one JSON object; null otherwise.
 
     The JSON reader stops after the first value, so the payload is read as the
-    first of two array elements: text after the object leaves no second one.
+    first of two array elements: text after the object leaves no second one, or a third.
     A payload that repeats a field name is not a valid object.
     """
     pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{END}"]')))
@@ -35,7 +35,8 @@ def parse_payload(payload: Column) -> Column:
     def whole_object(pair: Column) -> Column:
         v = F.try_variant_get(pair, "$[0]", "variant")
         ends = F.try_variant_get(pair, "$[1]", "string") == END
-        return F.when(F.schema_of_variant(v).startswith("OBJECT") & ends, v)
+        more = F.try_variant_get(pair, "$[2]", "variant").isNotNull()
+        return F.when(F.schema_of_variant(v).startswith("OBJECT") & ends & ~more, v)
 
     # Through an array of one, so that the text is parsed once for all three uses.
     return F.get(F.transform(F.array(pair), whole_object), F.lit(0))

@@ -95,9 +95,14 @@ def running_aggregates(
     keys: list[str],
     order: list[str],
     specs: list[Running],
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per spec: its running value per key in ``order``.
 
+    ``start`` has what earlier rows came to, for scans that go on where the last
+    one ended: the keys and a column for each spec. It counts as a chunk before
+    all others, so a hot key's rows need not be joined to it.
+
     The chunk column is kept, so the result can feed another running scan.
     ``df`` must carry the chunk column from :func:`order_chunks`; ``order``
     must be unique within a key and keys must be non-null.
@@ -109,6 +114,9 @@ def running_aggregates(
     totals = tmp.groupBy(*keys, CHUNK).agg(
         *[_chunk_total(s, order).alias(f"_t_{s.name}") for s in specs]
     )
+    if start is not None:
+        earlier = [F.col(s.name).alias(f"_t_{s.name}") for s in specs]
+        totals = totals.unionByName(start.select(*keys, F.lit(-1).alias(CHUNK), *earlier))
     before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
 
     def prefix(s: Running) -> Column:

@@ -2,18 +2,19 @@
 
 Incremental jobs keep their state as versioned Parquet tables: a run reads
 version ``n`` and writes version ``n + 1`` beside it, so a failed run leaves
-the previous version intact. Streaming jobs write each micro-batch's changed
-rows to a folder named by the batch id; a retried batch overwrites its own
-folder, so it never lands twice, and readers take each key's latest row.
+the previous version intact. Streaming jobs write each micro-batch's rows to
+folders named by the batch id, and a commit log names the batches whose folders
+are all complete. A failed batch is invisible and overwrites its own folders
+when it is retried, so nothing lands twice or by halves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.session import work_dir
@@ -116,63 +117,175 @@ def _delete(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-BATCH = "batch_id"
+BATCH, BUCKET = "batch_id", "bucket"
+
+
+class CommitLog:
+    """Which batches of a stream job are finished, with everything they write.
+
+    The marker of a batch comes last, after all its tables. Readers that go no
+    further than :meth:`last` see either all or nothing of a batch.
+    """
+
+    def __init__(self, out_dir: str) -> None:
+        self.folder = f"{out_dir.rstrip('/')}/commits"
+        self._marked: list[str] = []
+
+    def last(self, spark: SparkSession) -> int:
+        """The last finished batch; -1 when there is none."""
+        fs, pattern = _file_system(spark, f"{self.folder}/{BATCH}=*")
+        return max((int(f.getPath().getName().split("=")[1]) for f in fs.globStatus(pattern) or []), default=-1)
+
+    def once(self, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+        """``write`` as a batch function that skips finished batches and marks the others when it is through."""
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            if batch_id > self.last(spark):
+                write(batch, batch_id)
+                self._mark(spark, batch_id)
+
+        return run
+
+    def _mark(self, spark: SparkSession, batch_id: int) -> None:
+        marker = f"{self.folder}/{BATCH}={batch_id}"
+        fs, path = _file_system(spark, marker)
+        fs.create(path, True).close()
+        for old in self._marked:
+            _delete(spark, old)
+        self._marked = [marker]
+
+
+def pinned(spark: SparkSession, folder: str, batch_id: int, value: Callable[[], int]) -> int:
+    """``value()`` as it was when the batch first ran; a retried batch gets the same number."""
+    fs, pattern = _file_system(spark, f"{folder}/{BATCH}={batch_id},*")
+    found = [f.getPath().getName() for f in fs.globStatus(pattern) or []]
+    if found:
+        return int(found[0].split(",")[1])
+    number = value()
+    fs.create(_file_system(spark, f"{folder}/{BATCH}={batch_id},{number}")[1], True).close()
+    return number
+
+
+class AppendTable:
+    """Rows that the batches of a stream job add, each batch in its own folder."""
+
+    def __init__(self, path: str, schema: str) -> None:
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return spark.read.schema(self.schema).parquet(f"{self.path}/{BATCH}={batch_id}")
+
+    def read(self, spark: SparkSession, through: int) -> DataFrame:
+        """The rows of all batches up to ``through``."""
+        if through < 0:
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(f"{self.schema}, {BATCH} long").parquet(self.path)
+        return rows.filter(F.col(BATCH) <= through).drop(BATCH)
 
 
 class UpsertTable:
     """A table kept current by the changed rows of numbered batches.
 
-    ``changes/batch_id=N`` holds the rows of batch ``N``. A key's current row
-    is the greatest by the ``order`` columns, by default that of the latest
-    batch. Every ``compact_every`` batches the finished ones are merged into
-    ``merged/through=N``, so a read scans that table and the batches after it.
-    Batches merged before the last merge are deleted if this object wrote
-    them; those of earlier runs stay, unread.
+    A key's current row is the greatest by the ``order`` columns, by default that
+    of the latest batch. Rows are split into ``buckets`` by a hash of ``bucket_by``, by
+    default the key, so that a batch reads only the buckets of its own keys; the
+    number is fixed when the table is first written. Every ``compact_every``
+    batches, the finished ones are merged, and a read scans the merged table and
+    the batches after it. Folders merged before the last merge are deleted if this
+    object wrote them; those of earlier runs stay, unread and unlisted.
     """
 
-    def __init__(self, path: str, key: list[str], order: list[str] | None = None, compact_every: int = 50) -> None:
+    def __init__(
+        self,
+        path: str,
+        schema: str,
+        key: list[str],
+        order: list[str] | None = None,
+        bucket_by: list[str] | None = None,
+        buckets: int = 8,
+        compact_every: int = 50,
+    ) -> None:
         self.path = path.rstrip("/")
+        self.schema = schema
         self.key = key
         self.order = order or [BATCH]
+        self.bucket_by = bucket_by or key
+        self.buckets = buckets
         self.compact_every = compact_every
+        self._root: str | None = None
         self._written: list[int] = []
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int) -> None:
         """Write the changed rows of a batch; all earlier batches must be finished."""
+        spark = rows.sparkSession
         if batch_id and batch_id % self.compact_every == 0:
-            self.compact(batch.sparkSession, batch_id - 1)
-        batch.write.mode("overwrite").parquet(self._changes(batch_id))
+            self.compact(spark, batch_id - 1)
+        self._save(rows, self._changes(spark, batch_id))
         self._written.append(batch_id)
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """Each key's current row, or that before batch ``before``; None when no batch is stored."""
-        merged = [n for n in _numbered_tables(spark, f"{self.path}/merged", "through=") if before is None or n < before]
-        fs, changes = _file_system(spark, f"{self.path}/changes")
-        if not fs.exists(changes):
-            return None
-        rows = spark.read.parquet(f"{self.path}/changes")
-        if before is not None:
-            rows = rows.filter(F.col(BATCH) < before)
-        if merged:
-            base = spark.read.parquet(self._merged(merged[-1])).withColumn(BATCH, F.lit(merged[-1]))
-            rows = rows.filter(F.col(BATCH) > merged[-1]).unionByName(base)
-        others = [c for c in rows.columns if c not in (*self.key, *self.order, BATCH)]
-        last = F.max(F.struct(*self.order, *others))
-        carried = [c for c in (*self.order, *others) if c != BATCH]
-        return rows.groupBy(*self.key).agg(last.alias("_last")).select(
-            *self.key, *[F.col(f"_last.{c}").alias(c) for c in carried]
-        )
+    def read(self, spark: SparkSession, through: int, touching: DataFrame | None = None) -> DataFrame:
+        """Each key's row as it was after batch ``through``.
+
+        With ``touching``, rows that hold the ``bucket_by`` columns, only their buckets
+        are read; the result then has their keys, if stored, and some others.
+        """
+        merged = self._merged_through(spark, through)
+        later = [self._changes(spark, n) for n in range(merged + 1, through + 1)]
+        schema = f"{self.schema}, {BUCKET} int"
+        rows = spark.createDataFrame([], f"{schema}, {BATCH} long")
+        if later:
+            changes = spark.read.schema(f"{schema}, {BATCH} long").option("basePath", f"{self._at(spark)}/changes")
+            rows = changes.parquet(*later)
+        if merged >= 0:
+            base = spark.read.schema(schema).parquet(self._merged(spark, merged)).withColumn(BATCH, F.lit(merged).cast("long"))
+            rows = rows.unionByName(base) if later else base
+        if touching is not None:
+            # At most as many numbers as there are buckets.
+            numbers = [r[0] for r in touching.select(self._bucket(spark)).distinct().collect()]
+            rows = rows.filter(F.col(BUCKET).isin(numbers))
+        names = [c for c in rows.columns if c not in (BATCH, BUCKET)]
+        if not later:
+            return rows.select(*names)
+        others = [c for c in names if c not in (*self.key, *self.order)]
+        last = F.max(F.struct(*self.order, *others)).alias("_last")
+        latest = rows.groupBy(*self.key).agg(last)
+        return latest.select(*[c if c in self.key else F.col(f"_last.{c}").alias(c) for c in names])
 
     def compact(self, spark: SparkSession, through: int) -> None:
         """Merge the batches up to ``through`` into one table."""
-        earlier = max(_numbered_tables(spark, f"{self.path}/merged", "through="), default=-1)
-        self.read(spark, before=through + 1).write.mode("overwrite").parquet(self._merged(through))
+        earlier = self._merged_through(spark, through)
+        self._save(self.read(spark, through), self._merged(spark, through))
         for batch_id in [n for n in self._written if n <= earlier]:
-            _delete(spark, self._changes(batch_id))
+            _delete(spark, self._changes(spark, batch_id))
             self._written.remove(batch_id)
 
-    def _changes(self, batch_id: int) -> str:
-        return f"{self.path}/changes/{BATCH}={batch_id}"
+    def _save(self, rows: DataFrame, path: str) -> None:
+        bucketed = rows.withColumn(BUCKET, self._bucket(rows.sparkSession)).repartition(BUCKET)
+        bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+    def _bucket(self, spark: SparkSession) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(int(self._at(spark).rsplit("=", 1)[1]))).cast("int")
+
+    def _at(self, spark: SparkSession) -> str:
+        """The table's folder, which names the number of buckets."""
+        if self._root is None:
+            fs, pattern = _file_system(spark, f"{self.path}/buckets=*")
+            found = [f.getPath().getName() for f in fs.globStatus(pattern) or []]
+            self._root = f"{self.path}/{found[0] if found else f'buckets={self.buckets}'}"
+        return self._root
+
+    def _merged_through(self, spark: SparkSession, through: int) -> int:
+        merged = _numbered_tables(spark, f"{self._at(spark)}/merged", "through=")
+        return max((n for n in merged if n <= through), default=-1)
+
+    def _changes(self, spark: SparkSession, batch_id: int) -> str:
+        return f"{self._at(spark)}/changes/{BATCH}={batch_id}"
 
-    def _merged(self, through: int) -> str:
-        return f"{self.path}/merged/through={through}"
+    def _merged(self, spark: SparkSession, through: int) -> str:
+        return f"{self._at(spark)}/merged/through={through}"

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from keyflow.functions.votes import vote_reject_reason
 from keyflow.operators.strict import stop_points
 from keyflow.plans.balances import STRICT_REASONS, decoded_records
-from keyflow.sources.topics import POSITION, TOPIC_SCHEMAS, distinct_records, read_topic
+from keyflow.sources.topics import POSITION, distinct_records, read_topic
+
+#: The topics whose deliveries are audited.
+AUDITED = ("text_lines", "colour_votes", "bank_transactions", "profile_changes", "purchase_events")
 
 
 def redelivery_of(dump: DataFrame, table_name: str) -> DataFrame:
@@ -38,8 +41,8 @@ def redelivery_of(dump: DataFrame, table_name: str) -> DataFrame:
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-delivery audit over every topic dump."""
-    parts = [redelivery_of(read_topic(spark, tables_dir, t), t) for t in TOPIC_SCHEMAS]
+    """Re-delivery audit over the main topic dumps."""
+    parts = [redelivery_of(read_topic(spark, tables_dir, t), t) for t in AUDITED]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.changelog import compact, snapshot, tombstones
 from keyflow.operators.running import Running, order_chunks, running_aggregates
+from keyflow.operators.segments import SegmentedLog
 from keyflow.operators.store import TableStore
 from keyflow.session import work_dir
 from keyflow.sources.topics import distinct_records, instant, produced_before, produced_from, read_topic
@@ -52,6 +53,13 @@ def profile_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(run_profile_snapshot(spark, tables_dir, work_dir(spark, "profile_snapshot")))
 
 
+def _stored_changelog(spark: SparkSession, tables_dir: str, job: str) -> TableStore:
+    """A store whose first changelog version holds the records as they came."""
+    store = TableStore(work_dir(spark, job))
+    store.replace(changes(spark, tables_dir, once=False), "profile_changelog")
+    return store
+
+
 def run_profile_compaction(profile_changes: DataFrame, store: TableStore) -> DataFrame:
     """Compact the changelog into a new version of the stored table, which replaces the old one."""
     return store.replace(compacted(profile_changes), "profile_changelog")
@@ -59,8 +67,26 @@ def run_profile_compaction(profile_changes: DataFrame, store: TableStore) -> Dat
 
 def profile_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the changelog: each user's last record, deletes included."""
-    store = TableStore(work_dir(spark, "profile_compaction"))
-    return run_profile_compaction(changes(spark, tables_dir, once=False), store)
+    store = _stored_changelog(spark, tables_dir, "profile_compaction")
+    compact_log = run_profile_compaction(store.read(spark, "profile_changelog"), store)
+    store.drop_older(spark, "profile_changelog", store.current(spark, "profile_changelog"))
+    return compact_log
+
+
+def profile_compaction_incremental(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2026-03-30T18:00:00Z", segments: int = 64
+) -> DataFrame:
+    """The compacted changelog kept clean by two runs; the second rewrites only the segments that it changes.
+
+    ``segments`` should grow with the changelog: the fewer users share one, the
+    less a small run rewrites.
+    """
+    schema = "topic_partition int, record_offset long, record_ts timestamp, user_key string, profile string"
+    log = SegmentedLog(work_dir(spark, "profile_compaction_incremental"), schema, "user_key", segments)
+    records = changes(spark, tables_dir, once=False)
+    log.merge(produced_before(records, cutoff))
+    last = log.merge(produced_from(records, cutoff))
+    return log.read(spark).select(*CHANGELOG_COLUMNS, "segment", (F.col("version") == last).alias("rewritten"))
 
 
 def profile_changelog_purge(
@@ -71,10 +97,13 @@ def profile_changelog_purge(
     A delete stays for ``retention_hours`` before ``cleaned_at``, so that
     readers still learn of it. No earlier profile of a deleted user comes back.
     """
-    last = compacted(changes(spark, tables_dir, once=False))
+    store = _stored_changelog(spark, tables_dir, "profile_changelog_purge")
+    last = compacted(store.read(spark, "profile_changelog"))
     kept_from = instant(cleaned_at) - F.make_dt_interval(hours=F.lit(retention_hours))
     cleaned = last.filter(F.col("profile").isNotNull() | (F.col("record_ts") >= kept_from))
-    return TableStore(work_dir(spark, "profile_changelog_purge")).replace(cleaned, "profile_changelog")
+    purged = store.replace(cleaned, "profile_changelog")
+    store.drop_older(spark, "profile_changelog", store.current(spark, "profile_changelog"))
+    return purged
 
 
 def versions_with_periods(profile_changes: DataFrame) -> DataFrame:

@@ -1,20 +1,21 @@
-"""Shared plumbing for the continuous jobs."""
+"""Shared plumbing for the continuous jobs.
+
+A job's state lives in stored tables that each micro-batch extends, and all that
+a batch writes becomes visible at once, when the job's commit log names it.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflow.operators.store import UpsertTable
-
-# Input bytes per state partition when a job sizes its state from its input.
-BYTES_PER_STATE_PARTITION = 128 * 1024 * 1024
+from keyflow.operators.store import CommitLog
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Input bytes per bucket when a job sizes its tables from its input.
+BYTES_PER_BUCKET = 128 * 1024 * 1024
 
 
 def input_bytes(spark: SparkSession, *paths: str) -> int:
@@ -35,69 +36,24 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
-def state_partitions_for(spark: SparkSession, *paths: str) -> int:
-    """State partitions for a job over ``paths``.
-
-    One per 128 MB of input, but at least the cluster's default parallelism
-    (so every core works on the keyed state) and at most the shuffle width.
-    """
-    width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    floor = min(width, spark.sparkContext.defaultParallelism)
-    by_size = math.ceil(input_bytes(spark, *paths) / BYTES_PER_STATE_PARTITION)
-    return max(1, floor, min(width, by_size))
-
-
-@contextmanager
-def with_state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
-    """Start queries inside this block with ``n`` shuffle (and state) partitions.
-
-    A stateful query fixes its partition count in the checkpoint when it
-    first starts; the session setting is restored once the queries have
-    started. ``None`` keeps the session setting.
-    """
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
-
-
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB on local disk rather than the JVM heap.
-
-    Unbounded keyed state (seen record positions, per-key aggregates) must
-    not have to fit in executor memory. Takes effect for queries started
-    afterwards with a fresh checkpoint.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
-def start_upserts(
-    df: DataFrame, table: UpsertTable, checkpoint: str, once: bool = True, name: str | None = None
-) -> StreamingQuery:
-    """Run an aggregating stream in update mode into an upsert table."""
-    return _trigger(
-        df.writeStream.outputMode("update").foreachBatch(table.write).option("checkpointLocation", checkpoint),
-        once,
-        name,
-    )
+def buckets_for(spark: SparkSession, *paths: str) -> int:
+    """Buckets of a job's stored tables: one per 128 MB of the input at ``paths``, at least 4."""
+    return max(4, math.ceil(input_bytes(spark, *paths) / BYTES_PER_BUCKET))
 
 
 def start_batches(
     df: DataFrame,
     write: Callable[[DataFrame, int], None],
+    out_dir: str,
     checkpoint: str,
     once: bool = True,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Run an appending stream through a batch-id keyed ``foreachBatch`` writer."""
+    """Run a stream through ``write``, each batch committed in the log of ``out_dir`` when all is written."""
     return _trigger(
-        df.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint),
+        df.writeStream.outputMode("append")
+        .foreachBatch(CommitLog(out_dir).once(write))
+        .option("checkpointLocation", checkpoint),
         once,
         name,
     )

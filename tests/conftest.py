@@ -17,7 +17,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TOPICS = ["text_lines", "colour_votes", "bank_transactions", "profile_changes", "purchase_events"]
+TOPICS = ["text_lines", "colour_votes", "bank_transactions", "profile_changes", "purchase_events", "season_votes"]
 SHARED = ["events", "orders", "customer", "documents"]
 
 

@@ -100,7 +100,7 @@ PAYLOADS = [
 
 
 def test_payload_coercion(spark):
-    invalid = ["[1,2]", '{"amount": 1', '{"amount": 1} trailing', '{"amount": 1}}', '{"amount": 1}]', '{"amount": 1},{}', "", None]
+    invalid = ["[1,2]", '{"amount": 1', '{"amount": 1} trailing', '{"amount": 1}}', '{"amount": 1}]', '{"amount": 1},{}', '{"amount": 1},"end of payload"', "", None]
     df = spark.createDataFrame([(p,) for p, *_ in PAYLOADS] + [(p,) for p in invalid], "p string")
     v = parse_payload(F.col("p"))
     rows = df.select(

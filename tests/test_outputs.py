@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.codec import encode_long
 from keyflow.operators.joins import salted_join
-from keyflow.operators.store import TableStore, UpsertTable, scratch_tables, stored
+from keyflow.operators.seen import SeenRecords
+from keyflow.operators.store import AppendTable, CommitLog, TableStore, UpsertTable, pinned, scratch_tables, stored
 from keyflow.operators.strict import BadRecordError, stop_points
 from keyflow.plans import balances, profiles, words
 from tests.conftest import spark_rows
@@ -24,23 +25,79 @@ def at(day: int, hour: int = 0) -> dt.datetime:
 
 
 def test_upsert_table_reads_the_same_after_compaction(spark, tmp_path):
-    table = UpsertTable(str(tmp_path / "stock"), ["item"], compact_every=2)
-    plain = UpsertTable(str(tmp_path / "plain"), ["item"], compact_every=1000)
+    table = UpsertTable(str(tmp_path / "stock"), "item string, n int", ["item"], compact_every=2)
+    plain = UpsertTable(str(tmp_path / "plain"), "item string, n int", ["item"], compact_every=1000)
     for batch_id in range(7):
         rows = [(f"item-{i}", batch_id * 10 + i) for i in range(batch_id, batch_id + 3)]
         for t in (table, plain):
             t.write(spark.createDataFrame(rows, "item string, n int"), batch_id)
-    assert spark_rows(table.read(spark)) == spark_rows(plain.read(spark))
-    assert sorted(os.listdir(tmp_path / "stock" / "merged")) == ["through=1", "through=3", "through=5"]
-    kept = {name for name in os.listdir(tmp_path / "stock" / "changes") if name.startswith("batch_id=")}
+    assert spark_rows(table.read(spark, 6)) == spark_rows(plain.read(spark, 6))
+    assert spark_rows(table.read(spark, 4)) == spark_rows(plain.read(spark, 4))
+    folder = tmp_path / "stock" / "buckets=8"
+    assert sorted(os.listdir(folder / "merged")) == ["through=1", "through=3", "through=5"]
+    kept = {name for name in os.listdir(folder / "changes") if name.startswith("batch_id=")}
     assert kept == {"batch_id=4", "batch_id=5", "batch_id=6"}
 
 
 def test_upsert_table_keeps_the_later_record_of_an_earlier_batch(spark, tmp_path):
-    table = UpsertTable(str(tmp_path), ["item"], ["position"])
+    schema = "item string, position int, state string"
+    table = UpsertTable(str(tmp_path), schema, ["item"], ["position"])
     for batch_id, row in enumerate([("lamp", 9, "new"), ("lamp", 4, "late")]):
-        table.write(spark.createDataFrame([row], "item string, position int, state string"), batch_id)
-    assert [tuple(r) for r in table.read(spark).collect()] == [("lamp", 9, "new")]
+        table.write(spark.createDataFrame([row], schema), batch_id)
+    assert [tuple(r) for r in table.read(spark, 1).collect()] == [("lamp", 9, "new")]
+
+
+def test_a_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = UpsertTable(str(tmp_path), "item long, n long", ["item"], buckets=50)
+    table.write(spark.range(5000).selectExpr("id AS item", "id AS n"), 0)
+    asked = spark.range(3).selectExpr("id AS item")
+    # Opened again with another number of buckets, the table keeps its own.
+    touched = UpsertTable(str(tmp_path), "item long, n long", ["item"], buckets=7).read(spark, 0, touching=asked)
+    assert {r.item for r in touched.join(asked, "item").collect()} == {0, 1, 2}
+    assert touched.count() < 5000 * 4 / 50 * 1.5
+    plan = touched._jdf.queryExecution().toString()
+    assert "PartitionFilters: [bucket" in plan
+
+
+def test_unfinished_batches_are_invisible(spark, tmp_path):
+    log, table = CommitLog(str(tmp_path)), AppendTable(str(tmp_path / "rows"), "n long")
+    attempts = []
+
+    def write(batch, batch_id):
+        table.write(batch, batch_id)
+        attempts.append(batch_id)
+        if attempts == [0, 1]:
+            raise OSError("made up for this test")
+
+    run = log.once(write)
+    run(spark.range(2).toDF("n"), 0)
+    with pytest.raises(OSError):
+        run(spark.range(9).toDF("n"), 1)
+    assert log.last(spark) == 0 and table.read(spark, log.last(spark)).count() == 2
+    run(spark.range(3).toDF("n"), 1)
+    # A finished batch that comes again is left as it is.
+    run(spark.range(7).toDF("n"), 1)
+    assert log.last(spark) == 1 and table.read(spark, log.last(spark)).count() == 5 and attempts == [0, 1, 1]
+
+
+def test_pinned_number_stays(spark, tmp_path):
+    assert [pinned(spark, str(tmp_path), 3, lambda n=n: n) for n in (-1, 8)] == [-1, -1]
+    assert pinned(spark, str(tmp_path), 33, lambda: 8) == 8
+
+
+def test_seen_records_come_once(spark, tmp_path):
+    seen = SeenRecords(str(tmp_path))
+    batches = [
+        [(0, 1, "a"), (0, 1, "a"), (1, 1, "b"), (0, 32_767, "c")],
+        [(0, 1, "a"), (0, 2, "d"), (0, 32_768, "e"), (0, 9_000_000_000, "f")],
+        [],
+        [(0, 9_000_000_000, "f"), (0, 32_767, "c"), (1, 32_768, "g"), (0, 8, "h"), (0, 0, "i")],
+    ]
+    schema, found = "topic_partition int, record_offset long, line string", []
+    for batch_id, rows in enumerate(batches):
+        with scratch_tables():
+            found.append("".join(sorted(r.line for r in seen.fresh(spark, spark.createDataFrame(rows, schema), batch_id).collect())))
+    assert found == ["abc", "def", "", "ghi"]
 
 
 def test_scratch_tables_are_deleted_at_the_end(spark):

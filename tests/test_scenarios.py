@@ -38,7 +38,7 @@ def tally(spark, lines):
 
 def test_a_user_who_moves_leaves_the_old_colour(spark):
     folder, counts = tally(spark, ["orla,blue", "pim,blue", "orla,blue", "PIM,Red", "orla,red"])
-    assert counts == {"red": 2, "green": 0, "blue": 0} or counts == {"red": 2, "blue": 0}
+    assert counts == {"red": 2, "blue": 0}
     changes = [(r.record_offset, r.colour, r.delta, r["count"]) for r in colours.colour_tally_updates(spark, folder).collect()]
     assert {(10, "blue", 1, 1), (20, "blue", 1, 2), (40, "blue", -1, 1), (40, "red", 1, 1), (50, "blue", -1, 0), (50, "red", 1, 2)} <= set(changes)
 

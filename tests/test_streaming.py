@@ -13,6 +13,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from keyflow.operators.store import CommitLog
 from keyflow.plans import balances, colours, enrichment, profiles, words
 from keyflow.sources.topics import read_topic
 from keyflow.streaming import balances as s_balances
@@ -56,7 +57,7 @@ def test_word_count_stream_resumes(spark):
     tables = data_dir("odd")
     out = run_in_two_steps(spark, "text_lines", s_words.start_word_count, tables)
     assert spark_rows(s_words.word_counts_table(spark, out)) == spark_rows(words.word_counts(words.lines(spark, tables)))
-    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    rejects = s_words.WordTables(out).rejects.read(spark, CommitLog(out).last(spark))
     assert spark_rows(rejects) == spark_rows(words.word_count_rejects(spark, tables))
 
 
