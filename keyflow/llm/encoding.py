@@ -4,7 +4,9 @@ Byte-level BPE vocabularies split a text into pieces before merging, and no
 piece crosses from a non-space character over a single space into the next
 word. So a text can be cut before every space that precedes a non-space
 character, and the chunks encoded on their own: words recur, and most chunks
-have been encoded before.
+have been encoded before. A new chunk is mostly a word with punctuation behind
+it, which the tokenizer never joins to letters either; the word then goes
+straight to the tokenizer's model.
 """
 
 from __future__ import annotations
@@ -15,6 +17,15 @@ from functools import lru_cache
 
 #: Distinct chunks that one worker process remembers.
 REMEMBERED = 800_000
+#: What may stand behind a word, and is encoded apart from it.
+ENDS = ".,;:!?\n"
+
+
+def byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(others)}
 
 
 def load_vocabulary(path: str | None = None) -> str:
@@ -54,6 +65,7 @@ class ChunkEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._model, self._letters = self._tokenizer.model, byte_letters()
         self._ids: dict[str, bytes] = {}
         self._remembered = remembered
 
@@ -63,11 +75,40 @@ class ChunkEncoder:
             # Frequent words turn up early, so the later half is the rarer one.
             for part in list(self._ids)[self._remembered // 2 :]:
                 del self._ids[part]
-        new = [p for p in parts if p not in self._ids]
-        for start in range(0, len(new), 10_000):
-            block = new[start : start + 10_000]
-            for part, encoded in zip(block, self._tokenizer.encode_batch_fast(block, add_special_tokens=False)):
-                self._ids[part] = struct.pack(f"<{len(encoded.ids)}I", *encoded.ids)
+        for part in parts:
+            self._chunk(part)
+
+    def _chunk(self, part: str) -> bytes:
+        """Ids of a chunk, put together from a word and what stands behind it where possible."""
+        known = self._ids.get(part)
+        if known is None:
+            word, line = part.rstrip(ENDS), part.find("\n") + 1
+            if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+                end = part[len(word) :]
+                known = self._word(word) + (self._whole(end) if end else b"")
+            elif 1 < line < len(part) and part[line].isalpha() and not part[line - 2].isspace():
+                # A single line end between other characters is never joined to them.
+                known = self._chunk(part[:line]) + self._chunk(part[line:])
+            else:
+                known = self._whole(part)
+            self._ids[part] = known
+        return known
+
+    def _word(self, word: str) -> bytes:
+        """Ids of letters, with or without a space before them."""
+        known = self._ids.get(word)
+        if known is None:
+            tokens = self._model.tokenize(word.encode().decode("latin-1").translate(self._letters))
+            known = self._ids[word] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        return known
+
+    def _whole(self, part: str) -> bytes:
+        """Ids of any text."""
+        known = self._ids.get(part)
+        if known is None:
+            ids = self._tokenizer.encode(part, add_special_tokens=False).ids
+            known = self._ids[part] = struct.pack(f"<{len(ids)}I", *ids)
+        return known
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
