@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.store import numbered, stored
+from keyflow.operators.store import stored
 
 #: Words per half passage; passages overlap by half.
 HALF = 16
@@ -373,7 +373,13 @@ def _search(words: DataFrame, items: list[Item], space: Space, share: float, lea
 
 
 def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, all columns kept."""
-    rows = numbered(docs, "decontamination")
-    found = find_items(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    """The documents that contain no benchmark item, all columns kept; ids may be null or repeated.
+
+    What a text contains does not depend on its id, so leaks are told by the
+    text's hash. Few texts hold an item, so that a clean one shares a leak's hash
+    is as good as impossible.
+    """
+    key = F.xxhash64("text")
+    found = find_items(docs.select(key.alias("doc_id"), "text"), benchmark)
+    leaks = found.select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, key == F.col("_leak"), "left_anti")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.operators.store import numbered
+from keyflow.llm.rows import numbered
 
 WORD = r"[^\x20\x09-\x0D]+"
 

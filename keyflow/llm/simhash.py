@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import components
-from keyflow.operators.store import numbered, stored
+from keyflow.llm.rows import numbered
+from keyflow.operators.store import stored
 
 HASH_SEED = 42
 #: The parts of a fingerprint whose bits are counted: (lowest bit, width).

@@ -19,8 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.store import numbered
-
 #: Words per passage; few, so that one insult stands out among them.
 PASSAGE = 5
 SIZES = (3, 4, 5)
@@ -188,27 +186,30 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_toxic: int, most_cl
     return [r.text for r in rows], [r.toxic for r in rows], rate
 
 
-def toxicity(
-    docs: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_clean: int = 2000, key: str = "doc_id"
-) -> DataFrame:
-    """Toxicity of every document: ``key``, a column of whole numbers, and ``score`` from 0 to 1.
+def _fitted(docs: DataFrame, labels: DataFrame, most_toxic: int, most_clean: int) -> tuple[np.ndarray, float]:
+    """What a scorer needs of a model trained on labelled documents."""
+    model = train(*labelled_sample(docs, labels, most_toxic, most_clean))
+    return model.gram_margins(), float(model.bias[1] - model.bias[0])
+
+
+def toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_clean: int = 2000) -> DataFrame:
+    """Toxicity of every document: ``doc_id`` and ``score`` from 0 to 1.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic`` (0
     or 1; other rows don't count) and may cover only some documents. Trains on
     at most ``most_toxic`` and ``most_clean`` of them, then scores whole texts.
     Null texts score as empty ones.
     """
-    model = train(*labelled_sample(docs, labels, most_toxic, most_clean))
-    margins, bias = model.gram_margins(), float(model.bias[1] - model.bias[0])
-    schema = pa.schema([(key, pa.int64()), ("score", pa.float64())])
+    fitted = _fitted(docs, labels, most_toxic, most_clean)
+    schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(margins, bias)
+        scorer = Scorer(*fitted)
         for batch in batches:
             values = pa.array([scorer(t.as_py()) for t in batch.column(1)], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), values], schema=schema)
 
-    return docs.select(F.col(key).cast("long"), "text").mapInArrow(score, f"{key} long, score double")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
 def held_out() -> F.Column:
@@ -216,8 +217,19 @@ def held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The documents that score below the threshold, all columns kept."""
-    rows = numbered(docs, "toxicity")
-    toxic = toxicity(rows, labels.filter(~held_out()), key="_row").filter(F.col("score") >= threshold)
-    return rows.join(toxic.select("_row"), "_row", "left_anti").select(*docs.columns)
+def without_toxic(
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.3, most_toxic: int = 1000, most_clean: int = 2000
+) -> DataFrame:
+    """The documents that score below the threshold, all columns kept; ids may be null or repeated.
+
+    Rejected rows are dropped in the pass that scores them.
+    """
+    fitted = _fitted(docs, labels.filter(~held_out()), most_toxic, most_clean)
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(*fitted)
+        for batch in batches:
+            yield batch.filter(pa.array([scorer(t.as_py()) < threshold for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
