@@ -91,25 +91,27 @@ def stored(df: DataFrame, job: str, spark: SparkSession | None = None) -> DataFr
     return spark.read.parquet(target)
 
 
-def numbered(df: DataFrame, job: str) -> DataFrame:
-    """``df``, stored with ``_row``: a number of each row, never null and never repeated, whatever its ids are."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), job)
-
-
 @contextmanager
-def scratch_tables() -> Iterator[None]:
+def scratch_tables(later: list[tuple[SparkSession, str]] | None = None) -> Iterator[None]:
     """Delete the tables that :func:`stored` writes inside this block when it ends.
 
-    For jobs that write their result before the block ends.
+    For jobs that write their result before the block ends. Others pass a list
+    ``later``, which gets the tables instead, for :func:`drop_tables`.
     """
-    token = _scratch.set([])
+    token = _scratch.set([] if later is None else later)
     try:
         yield
     finally:
         tables = _scratch.get()
         _scratch.reset(token)
-        for spark, path in tables:
-            _delete(spark, path)
+        if later is None:
+            drop_tables(tables)
+
+
+def drop_tables(tables: list[tuple[SparkSession, str]]) -> None:
+    """Delete scratch tables that were kept for later, and empty their list."""
+    while tables:
+        _delete(*tables.pop())
 
 
 def _delete(spark: SparkSession, path: str) -> None:
