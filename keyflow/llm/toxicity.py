@@ -31,7 +31,7 @@ RATE, SOFTMAX_RATE = 150.0, 0.5
 #: Steps per turn.
 STEPS = 4
 #: Words whose margins a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 def subwords(word: str) -> list[int]:
