@@ -148,22 +148,29 @@ def role_number(role: F.Column) -> F.Column:
     return F.coalesce(F.try_element_at(known, F.coalesce(name, F.lit(""))), F.lit(0))
 
 
-def format_chats(turns: DataFrame) -> DataFrame:
+def format_chats(turns: DataFrame, most_turns: int = 10_000) -> DataFrame:
     """Repair and render conversations.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are taken in the
     order of ``turn``, null first; repeated rows count once, and other turns of the
     same number follow each other in a fixed order. Returns ``conv_id``, ``part``,
     ``rendered``, ``turns``, ``merged``, ``inserted``, ``relabelled`` and ``cost``. A
-    conversation is one row with part 0, unless it is so long that it was dealt
-    to several tasks: then its texts, joined by part, are the whole.
+    conversation of up to ``most_turns`` turns is one row with part 0. A longer one
+    may be dealt to several tasks: then its texts, joined by part, are the whole.
     """
     spark = turns.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = turns.select("conv_id", "turn", role_number(F.col("role")).alias("role"), "text").distinct()
     rows = rows.withColumn("tie", F.xxhash64("role", "text"))
+    long = turns.groupBy("conv_id").count().filter(F.col("count") > most_turns).select(F.col("conv_id").alias("_long"), F.lit(True).alias("_split"))
+    rows = rows.join(long, F.col("conv_id").eqNullSafe(F.col("_long")), "left")
+    # Without a place of their own, the turns of a conversation stay in one range.
+    place = [F.when(F.col("_split"), F.col(c)) for c in ("turn", "tie")]
     dealt = stored(
-        rows.repartitionByRange(parts, "conv_id", "turn", "tie").withColumn("part", F.spark_partition_id()), "chats"
+        rows.repartitionByRange(parts, "conv_id", *place)
+        .drop("_long", "_split")
+        .withColumn("part", F.spark_partition_id()),
+        "chats",
     )
     spread = (
         dealt.groupBy("conv_id").agg(F.min("part").alias("_first"), F.max("part").alias("_last")).filter("_first < _last")

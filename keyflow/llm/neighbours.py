@@ -103,14 +103,12 @@ def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` (doubles) of the vectors that take part.
 
     Null and empty vectors, zero vectors and those with null, infinite or NaN
-    components don't, nor do vectors of another length than most.
+    components don't.
     """
-    fine = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).filter(
+    return vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).filter(
         F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
     )
-    lengths = fine.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").head()
-    return fine.filter(F.size("embedding") == (lengths.n if lengths else 0))
 
 
 def _blocks(rows: DataFrame, size: int, *columns: str) -> DataFrame:
@@ -131,7 +129,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame
     Both tables have ``vec_id`` (unique) and ``embedding``; a query's own id is no
     candidate. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     cosine in double precision; ties go to the smaller id. Vectors that
-    ``usable`` leaves out take no part on either side.
+    ``usable`` leaves out take no part on either side. Vectors of different lengths
+    cannot be compared: each length is indexed and searched on its own.
+    """
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    size = F.size("embedding")
+    points, asked = usable(vectors), usable(queries)
+    # A table holds the output of a few models, so there are few lengths.
+    for (length,) in asked.select(size.alias("n")).distinct().orderBy("n").collect():
+        found = found.unionByName(_nearest_alike(points.filter(size == length), asked.filter(size == length), count))
+    return found
+
+
+def _nearest_alike(vectors: DataFrame, queries: DataFrame, count: int) -> DataFrame:
+    """The search among usable vectors of one length.
 
     Copies of a vector are searched once: of each distinct vector only the
     ``count + 1`` smallest ids can be among the results.
@@ -139,8 +150,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame
     spark = vectors.sparkSession
     copy = Window.partitionBy("embedding").orderBy("vec_id")
     points = stored(
-        usable(vectors)
-        .withColumn("_copy", F.row_number().over(copy))
+        vectors.withColumn("_copy", F.row_number().over(copy))
         .filter(F.col("_copy") <= count + 1)
         .groupBy("embedding")
         .agg(F.min("vec_id").alias("first_id"), F.array_sort(F.collect_list("vec_id")).alias("ids")),
@@ -171,7 +181,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame
         "neighbours",
     )
     width = sample.column(0)[0].values.__len__()
-    asked = usable(queries).filter(F.size("embedding") == width).select(F.col("vec_id").alias("query_id"), "embedding")
+    asked = queries.select(F.col("vec_id").alias("query_id"), "embedding")
     home = stored(asked.mapInArrow(place, "query_id long, embedding array<double>, leaf long"), "neighbours")
     home = home.withColumn("reach", F.lit(float("inf")))
     found = "query_id long, vec_id long, score double"

@@ -22,9 +22,10 @@ RULES = (
     ("block", "com/de/"),
 )
 DAMPING = 0.85
-PASSES = 12
+#: Propagation ends when no new host is reached and all ranks together move by less than this.
+TOLERANCE = 1e-3
 #: Passes between two stored tables.
-STORE_EVERY = 4
+STORE_EVERY = 6
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -74,13 +75,14 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.union(both).groupBy("source", "target").agg(F.sum("links").alias("links"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, passes: int = PASSES) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Trust and distrust per host.
 
     ``links`` has ``source``, ``target`` and ``links``; ``seeds`` has ``host``, ``trust`` and
     ``distrust``, the shares that restart there (each adding up to 1, or 0 where
     there are no such seeds). Returns ``host``, ``trust`` and ``distrust`` of all
-    hosts that either reaches. Every few passes are written to shared storage.
+    hosts that either reaches, over any number of links. Every few passes are
+    written to shared storage, and compared with the ones before.
     """
     directed = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links")
     directed = directed.union(links.select(F.lit("distrust"), "target", "source", "links"))
@@ -91,15 +93,23 @@ def propagate(links: DataFrame, seeds: DataFrame, passes: int = PASSES) -> DataF
     )
     start = seeds.selectExpr("host", "stack(2, 'trust', trust, 'distrust', distrust) AS (kind, rank)").filter("rank > 0")
     start = stored(start.select("kind", "host", "rank"), "host-links")
-    ranks = start
-    for done in range(1, passes + 1):
-        moved = ranks.join(edges, ["kind", "host"]).select(
-            "kind", F.col("to").alias("host"), (F.lit(DAMPING) * F.col("rank") * F.col("part")).alias("rank")
+    ranks, settled = start, False
+    while not settled:
+        before = ranks.withColumnRenamed("rank", "_before")
+        for _ in range(STORE_EVERY):
+            moved = ranks.join(edges, ["kind", "host"]).select(
+                "kind", F.col("to").alias("host"), (F.lit(DAMPING) * F.col("rank") * F.col("part")).alias("rank")
+            )
+            restarted = start.select("kind", "host", (F.lit(1 - DAMPING) * F.col("rank")).alias("rank"))
+            ranks = moved.union(restarted).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = stored(ranks, "host-links")
+        change = F.abs(F.col("rank") - F.coalesce("_before", F.lit(0.0)))
+        new, moved_by = (
+            ranks.join(before, ["kind", "host"], "left")
+            .agg(F.count_if(F.col("_before").isNull()), F.coalesce(F.sum(change), F.lit(0.0)))
+            .first()
         )
-        restarted = start.select("kind", "host", (F.lit(1 - DAMPING) * F.col("rank")).alias("rank"))
-        ranks = moved.union(restarted).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if done % STORE_EVERY == 0:
-            ranks = stored(ranks, "host-links")
+        settled = new == 0 and moved_by < tolerance
     kinds = {k: F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")}
     return ranks.groupBy("host").agg(*kinds.values())
 

@@ -59,7 +59,7 @@ def test_rendering(spark):
 def test_a_conversation_over_several_tasks(spark):
     roles = ["user", "user", "assistant", None, "system", "assistant", "assistant"]
     rows = [(7, i, roles[i * i % 7], f"t{i}", "", "") for i in range(3000)] + [(i, 0, "user", "x", "", "") for i in range(20, 40)]
-    parts = sorted((r for r in format_chats(spark.createDataFrame(rows, SCHEMA)).collect() if r.conv_id == 7), key=lambda r: r.part)
+    parts = sorted((r for r in format_chats(spark.createDataFrame(rows, SCHEMA), most_turns=50).collect() if r.conv_id == 7), key=lambda r: r.part)
     assert len(parts) > 1 and [r.part for r in parts] == list(range(len(parts)))
     numbers = {"user": 2, "assistant": 3, "system": 1, None: 0}
     cost, steps = repair([numbers[r[2]] for r in rows[:3000]])
@@ -68,3 +68,14 @@ def test_a_conversation_over_several_tasks(spark):
     turns = [t.split("\n", 1)[0] for t in text.split("<|im_start|>")[1:]]
     assert turns[0] in ("user", "system") and all(a != b for a, b in zip(turns, turns[1:]))
     assert text.count("<|im_end|>\n") == len(turns) and all(f"t{i}" in text for i in range(0, 3000, 500))
+
+
+def test_rows_do_not_depend_on_the_number_of_tasks(spark):
+    rows = [(c, t, ("user", "assistant")[t % 2], f"turn {t}", "", "") for c in range(100) for t in range(2 + c % 7)]
+    turns = spark.createDataFrame(rows, SCHEMA)
+    found, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    for parts in ("8", "32"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        found.append(sorted((r.conv_id, r.rendered) for r in format_chats(turns).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and len(found[0]) == 100

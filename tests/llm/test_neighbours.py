@@ -53,3 +53,11 @@ def test_few_vectors(spark):
 
 def test_quantile():
     assert chi_square_quantile(0.95, 8) == pytest.approx(15.507, abs=0.05)
+
+
+def test_each_length_is_searched(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(30)] + [(100 + i, [1.0, float(i), 2.0]) for i in range(4)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest(vectors, vectors.filter("vec_id IN (20, 100)"), 3).collect()
+    assert {r.vec_id for r in got if r.query_id == 100} == {101, 102, 103}
+    assert {r.vec_id for r in got if r.query_id == 20} <= set(range(30)) and len(got) == 6

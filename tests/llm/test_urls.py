@@ -2,7 +2,7 @@
 
 import re
 
-from keyflow.llm.urls import RULES, judge_urls
+from keyflow.llm.urls import RULES, judge_urls, propagate
 
 SCHEMA = "page_id long, url string, html string, host string, rule string"
 URLS = [
@@ -60,3 +60,11 @@ def test_distrust_flows_to_hosts_that_link_to_blocked_ones(spark):
 
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(30)], "source string, target string, links long")
+    seeds = spark.createDataFrame([("h30", 0.0, 1.0)], "host string, trust double, distrust double")
+    ranks = {r.host: (r.trust, r.distrust) for r in propagate(links, seeds).collect()}
+    assert ranks.keys() == {f"h{i}" for i in range(31)}
+    assert all(trust == 0 and distrust > 0 for trust, distrust in ranks.values())
