@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.changelog import compact, snapshot, tombstones
+from keyflow.operators.changelog import RECORD_ORDER, compact, snapshot, tombstones
 from keyflow.operators.running import Running, order_chunks, running_aggregates
 from keyflow.operators.segments import SegmentedLog
 from keyflow.operators.store import TableStore
 from keyflow.session import work_dir
-from keyflow.sources.topics import distinct_records, instant, produced_before, produced_from, read_topic
+from keyflow.sources.topics import POSITION, distinct_records, instant, produced_before, produced_from, read_topic
 
 CUTOFF = "2026-03-16T00:00:00Z"
 CLEANED_AT = "2026-03-31T00:00:00Z"
@@ -131,6 +131,41 @@ def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TableStore(work_dir(spark, "profile_history")).replace(history, "profile_history")
 
 
+def field_changes(profile_changes: DataFrame) -> DataFrame:
+    """What each profile record changed: fields with their old and new value, null where absent.
+
+    A profile is a list of ``name=value`` pieces between commas. Pieces without
+    ``=`` are ignored, and the last piece of a name counts. Each record is compared
+    with its user's previous one, found by the running scan, so that a user with
+    very many changes is spread over all tasks.
+    """
+    chunked = order_chunks(profile_changes, RECORD_ORDER, dedupe=POSITION)
+    # Within a struct, so that a delete is seen as a record too.
+    before = Running("before", "last", F.struct("profile"), inclusive=False)
+    pairs = running_aggregates(chunked, ["user_key"], RECORD_ORDER, [before])
+    changed = pairs.filter(~F.col("before.profile").eqNullSafe(F.col("profile")))
+    record = [*POSITION, "record_ts", "user_key"]
+
+    def pieces(profile: str, name: str) -> DataFrame:
+        cut = changed.select(*record, F.posexplode(F.split(profile, ",")).alias("at", "piece"))
+        equals = F.instr("piece", "=")
+        value = F.col("piece").substr(equals + 1, F.length("piece"))
+        others = [F.lit(None).cast("struct<at:int,value:string>").alias(c) for c in ("old", "new") if c != name]
+        named = cut.filter(equals > 0).withColumn("field", F.substring_index("piece", "=", 1))
+        return named.select(*record, "field", F.struct("at", value.alias("value")).alias(name), *others)
+
+    both = pieces("before.profile", "old").unionByName(pieces("profile", "new"))
+    fields = both.groupBy(*record, "field").agg(
+        F.max("old").getField("value").alias("old_value"), F.max("new").getField("value").alias("new_value")
+    )
+    return fields.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def profile_field_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit trail of profiles: each field that a record added, altered or removed."""
+    return field_changes(changes(spark, tables_dir, once=False))
+
+
 def profile_snapshot_as_of(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """The profile table as it stood at ``cutoff`` (by producer time)."""
     return current_profiles(produced_before(changes(spark, tables_dir, once=False), cutoff))

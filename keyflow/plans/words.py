@@ -27,6 +27,7 @@ from keyflow.sources.topics import (
     produced_before,
     produced_from,
     read_topic,
+    utc_day,
 )
 
 CUTOFF = "2026-03-16T00:00:00Z"
@@ -128,6 +129,30 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     return ranked.select(rank.cast("int").alias("rank"), "word", "count")
 
 
+def rising_words(daily: DataFrame, k: int) -> DataFrame:
+    """The ``k`` words of each day whose count rose most over the day before; ties by code point order.
+
+    ``daily`` has ``day``, ``word`` and ``count``. The first window sees a row per day
+    of a word, and the second only the best ``k`` of each task, which Spark picks
+    before the shuffle.
+    """
+    earlier = Window.partitionBy("word").orderBy("day")
+    day_before = F.lag("day").over(earlier) == F.date_sub("day", 1)
+    previous = F.when(day_before, F.lag("count").over(earlier)).otherwise(F.lit(0)).cast("long")
+    risen = daily.withColumn("previous_count", previous).filter(F.col("count") > F.col("previous_count"))
+    best = Window.partitionBy("day").orderBy(F.desc(F.col("count") - F.col("previous_count")), F.asc("word"))
+    ranked = risen.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+    return ranked.select("day", "rank", "word", "count", "previous_count")
+
+
+def word_trends_daily(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Trending words: per UTC day, the ``k`` words whose count rose most over the day before."""
+    recs = distinct_records(lines(spark, tables_dir).select(*POSITION, "record_ts", "line"))
+    dated = recs.filter(F.col("line").isNotNull()).select(utc_day(F.col("record_ts")).alias("day"), "line")
+    words = explode_tokens(dated, "line", ["day"])
+    return rising_words(words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count")), k)
+
+
 def distinct_words_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog estimate of the number of distinct words.
 

@@ -23,6 +23,7 @@ BATCH_MODULES = [
     "keyflow.plans.enrichment",
     "keyflow.plans.shared_tables",
     "keyflow.plans.audit",
+    "keyflow.plans.upkeep",
 ]
 PYTHON_NODES = ["EvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF", "FlatMapCoGroupsInPandas"]
 TOP_K = {"top_words", "top_balances"}
