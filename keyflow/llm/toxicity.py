@@ -153,7 +153,9 @@ class Scorer:
         """Probability of toxic; a text without words gets that of the bias alone."""
         words, known = (text or "").split(), self._known
         if len(known) > REMEMBERED:
-            known.clear()
+            # Frequent words turn up early, so the later half is the rarer one.
+            for word in list(known)[REMEMBERED // 2 :]:
+                del known[word]
         values = []
         for word in words:
             value = known.get(word)
