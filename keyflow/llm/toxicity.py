@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 #: Words per passage; few, so that one insult stands out among them.
 PASSAGE = 5
 SIZES = (3, 4, 5)
+EDGES = ".,;:!?\"'()[]{}<>*-_"
 BUCKETS = 1 << 17
 #: Training texts that must hold an n-gram for it to be learnt; one of a single text would only mark that text.
 LEAST_TEXTS = 5
@@ -32,16 +33,47 @@ RATE, SOFTMAX_RATE = 150.0, 0.5
 STEPS = 4
 #: Words whose margins a task remembers.
 REMEMBERED = 250_000
+#: Words of texts scored together.
+AT_ONCE = 200_000
 
 
 def subwords(word: str) -> list[int]:
     """Buckets of a word's n-grams and of the whole word; case and outer punctuation don't matter."""
-    core = word.lower().strip(".,;:!?\"'()[]{}<>*-_")
+    core = word.lower().strip(EDGES)
     marked = f"<{core}>".encode()
     grams = [marked[i : i + n] for n in SIZES for i in range(len(marked) - n + 1)]
     return [zlib.crc32(g) % BUCKETS for g in (*grams, b"=" + marked)]
 
 
+def _crc_table() -> np.ndarray:
+    """CRC-32 of every byte value, to be continued byte by byte."""
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, table >> 1 ^ np.uint32(0xEDB88320), table >> 1)
+    return table
+
+
+CRC = _crc_table()
+
+
+def word_margins(words: list[str], margins: np.ndarray) -> np.ndarray:
+    """Mean of ``margins`` over the ``subwords`` of each word, for many words at once."""
+    marked = [f"<{w.lower().strip(EDGES)}>".encode() for w in words]
+    sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+    ends = np.cumsum(sizes)
+    whole = margins[np.fromiter((zlib.crc32(b"=" + m) % BUCKETS for m in marked), np.int64, len(marked))]
+    text = np.frombuffer(b"".join(marked) + bytes(max(SIZES)), np.uint8)
+    left = np.repeat(ends, sizes) - np.arange(ends[-1])
+    sums, state = np.zeros(len(left)), np.full(len(left), 0xFFFFFFFF, np.uint32)
+    # The n-grams that begin at every byte, all grown by one byte per turn.
+    for n in range(1, max(SIZES) + 1):
+        state = CRC[(state ^ text[n - 1 : n - 1 + len(left)]) & 255] ^ state >> 8
+        if n in SIZES:
+            sums += np.where(left >= n, margins[~state % BUCKETS], 0.0)
+    grams = sum(np.maximum(0, sizes - n + 1) for n in SIZES)
+    return (np.add.reduceat(sums, ends - sizes) + whole) / (grams + 1)
+
+
 def _inside(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Positions of the runs that begin at ``starts``, one run after another."""
     shift = (starts - (np.cumsum(sizes) - sizes)).astype(np.int32)
@@ -149,26 +181,48 @@ class Scorer:
     def __init__(self, margins: np.ndarray, bias: float) -> None:
         self._margins, self._bias, self._known = margins, bias, {}
 
-    def __call__(self, text: str | None) -> float:
-        """Probability of toxic; a text without words gets that of the bias alone."""
-        words, known = (text or "").split(), self._known
-        if len(known) > REMEMBERED:
+    def _learn(self, words: set[str]) -> None:
+        """Look up the margins of words that are not known yet."""
+        known = self._known
+        if len(known) + len(words) > REMEMBERED:
             # Frequent words turn up early, so the later half is the rarer one.
             for word in list(known)[REMEMBERED // 2 :]:
-                del known[word]
-        values = []
-        for word in words:
-            value = known.get(word)
-            if value is None:
-                value = known[word] = float(self._margins[subwords(word)].mean())
-            values.append(value)
+                if word not in words:
+                    del known[word]
+        new = [w for w in words if w not in known]
+        for at in range(0, len(new), 50_000):
+            some = new[at : at + 50_000]
+            known.update(zip(some, word_margins(some, self._margins).tolist()))
+
+    def _score(self, words: list[str]) -> float:
         best = 0.0
-        if values:
+        if words:
+            values = np.fromiter(map(self._known.__getitem__, words), np.float64, len(words))
             starts = np.arange(0, len(values), PASSAGE)
             lengths = np.minimum(PASSAGE, len(values) - starts)
-            best = float((np.add.reduceat(np.array(values), starts) / lengths).max())
+            best = float((np.add.reduceat(values, starts) / lengths).max())
         return float(1 / (1 + np.exp(-np.clip(best + self._bias, -40, 40))))
 
+    def __call__(self, texts: Iterable[str | None]) -> list[float]:
+        """Probability of toxic for each text; one without words gets that of the bias alone."""
+        scores: list[float] = []
+        waiting: list[list[str]] = []
+        held = 0
+
+        def finish() -> None:
+            self._learn(set().union(*waiting))
+            scores.extend(map(self._score, waiting))
+            waiting.clear()
+
+        for text in texts:
+            waiting.append((text or "").split())
+            held += len(waiting[-1])
+            if held >= AT_ONCE:
+                finish()
+                held = 0
+        finish()
+        return scores
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_toxic: int, most_clean: int) -> tuple[list, list, float]:
     """Texts and labels to train on, and the share of toxic among all labelled rows.
@@ -208,7 +262,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 1000, most_cl
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(*fitted)
         for batch in batches:
-            values = pa.array([scorer(t.as_py()) for t in batch.column(1)], pa.float64())
+            values = pa.array(scorer(t.as_py() for t in batch.column(1)), pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), values], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
@@ -232,6 +286,7 @@ def without_toxic(
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(*fitted)
         for batch in batches:
-            yield batch.filter(pa.array([scorer(t.as_py()) < threshold for t in batch.column(at)], pa.bool_()))
+            scores = scorer(t.as_py() for t in batch.column(at))
+            yield batch.filter(pa.array([s < threshold for s in scores], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

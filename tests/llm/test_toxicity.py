@@ -2,7 +2,10 @@
 
 import random
 
-from keyflow.llm.toxicity import toxicity, without_toxic
+import numpy as np
+
+from keyflow.llm import toxicity as module
+from keyflow.llm.toxicity import BUCKETS, Scorer, subwords, toxicity, without_toxic, word_margins
 
 SCHEMA = "doc_id long, text string, score string, toxic string"
 
@@ -48,3 +51,20 @@ def test_nothing_to_learn_from(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.score for r in toxicity(docs, labels).collect()] == [0.5]
     assert toxicity(docs.limit(0), labels).collect() == []
+
+
+def test_margins_of_many_words_are_the_means_of_their_ngrams():
+    margins = np.random.default_rng(1).normal(size=BUCKETS)
+    words = ["a", "...", "Héllo,", "ab", "x" * 300, "日本語", "İstanbul", "word", "Word!"]
+    expected = [margins[subwords(w)].mean() for w in words]
+    assert np.allclose(word_margins(words, margins), expected, rtol=0, atol=1e-12)
+
+
+def test_scores_do_not_depend_on_what_is_remembered(monkeypatch):
+    margins = np.random.default_rng(2).normal(size=BUCKETS)
+    texts = [" ".join(f"w{i * j % 97}x" for j in range(i)) for i in range(60)] + [None, ""]
+    expected = Scorer(margins, -1.0)(texts)
+    monkeypatch.setattr(module, "REMEMBERED", 10)
+    monkeypatch.setattr(module, "AT_ONCE", 25)
+    scorer = Scorer(margins, -1.0)
+    assert [scorer([t])[0] for t in texts] == expected == scorer(texts)
