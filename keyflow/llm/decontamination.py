@@ -30,7 +30,7 @@ RANK, EXTRA = 256, 16
 #: Bits that mark the words of a passage.
 MARKS = 512
 #: Words of documents handled at once.
-AT_ONCE = 200_000
+AT_ONCE = 60_000
 EDGES = ".,;:!?\"'()[]{}<>*#%&$-_|"
 
 
@@ -40,6 +40,20 @@ def word_id(word: str) -> int:
     return (zlib.crc32(core.encode()) & 0x7FFFFFFF) or 1 if core else 0
 
 
+class WordNumbers(dict):
+    """Numbers of words, each worked out when first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = word_id(word)
+        return number
+
+    def forget(self, most: int = 500_000) -> None:
+        """Drop the later half if there are more than ``most``; frequent words turn up early."""
+        if len(self) > most:
+            for word in list(self)[most // 2 :]:
+                del self[word]
+
+
 def word_ids(text: str | None) -> np.ndarray:
     ids = np.array([word_id(w) for w in (text or "").split()], np.int32)
     return ids[ids > 0]
@@ -50,17 +64,14 @@ def numbered_words(docs: DataFrame) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("words", pa.list_(pa.int32()))])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
+        known = WordNumbers()
         for batch in batches:
             out = []
             for text in batch.column(1):
                 words = (text.as_py() or "").split()
-                if len(known) > 500_000:
-                    known.clear()
-                for word in set(words).difference(known):
-                    known[word] = word_id(word)
                 ids = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
                 out.append(ids[ids > 0])
+                known.forget()
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, schema.field(1).type)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(number, "doc_id long, words array<int>")
@@ -272,7 +283,7 @@ def candidates(lists: pa.ListArray, space: Space, part: float = 0.35) -> Iterato
     found = set()
     for begin in range(0, len(both), 4096):
         held = both[begin : begin + 4096] @ scaled
-        near, passage = np.nonzero(held >= part)
+        near, passage = np.divmod(np.flatnonzero(held >= part), held.shape[1])
         lacking = np.bitwise_count(space.marks[passage] & ~around[near + begin]).sum(axis=1)
         enough = lacking <= space.missing[passage]
         near, passage = near[enough], passage[enough]
@@ -300,6 +311,8 @@ def verify(words: np.ndarray, start: int, item: Item, share: float, least_share:
         common = common_length(item.words, around[i : i + window])
         if common > best:
             best, where = common, i
+            if best == size:
+                break
     near = around[max(0, where - step) : where + window + step]
     answered = bool(item.answer) and common_length(item.answer, near) == len(item.answer)
     covered = best / size
