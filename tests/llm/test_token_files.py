@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from keyflow.llm.encoding import ChunkEncoder, chunks, load_vocabulary
+from keyflow.llm.encoding import ChunkEncoder, chunks, load_vocabulary, pieces
 from keyflow.llm.files import open_stream
 from keyflow.llm.token_files import TokenFile, read_token_files, token_files, write_token_files
 
@@ -39,6 +39,23 @@ def test_special_tokens_get_their_own_id(text):
     assert ids.count(50256) == text.count("<|endoftext|>")
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([" a", "it's", "½", "42", "é", ".", ",", "$$", "_", "\n", "\n\n", "'", "|", "\0", "e\u0301"]), max_size=14).map("".join))
+def test_marks_and_lines_behind_words_encode_like_the_whole_text(text):
+    assert "".join(pieces(text)) == text
+    assert np.frombuffer(FORGETFUL.encode(text), "<u4").tolist() == WHOLE.encode(text, add_special_tokens=False).ids
+
+
+def test_known_words_are_not_encoded_again_for_the_marks_behind_them():
+    encoder = ChunkEncoder(load_vocabulary())
+    encoder.encode("moss fern")
+    known = len(encoder._ids)
+    for text in ("moss, fern.", "moss. fern,", "moss.\nfern,\nmoss"):
+        encoder.encode(text)
+    # Only the marks, the line end and the words at the start of a line or text are new.
+    assert set(list(encoder._ids)[known:]) <= {",", ".", ".\n", ",\n", "fern"}
+
+
 def test_documents_come_back_in_order(spark, whole):
     rows = [(i * 3 - 5, ODD_TEXTS[i % len(ODD_TEXTS)], "x") for i in range(40)] + [(None, "no id", "x"), (4, "twin", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(3)
